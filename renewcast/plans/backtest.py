@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from renewcast.operators import backtest as BT
 from renewcast.plans.context import DEFAULT_CUTOFF, Snapshot
 from renewcast.plans.scoring import scored_pending
+from renewcast.plans.sql_common import WHITE_SPACE
 from renewcast.sources import ExportTables
 from renewcast.sources.sinks import publish
 
@@ -49,3 +50,31 @@ def merge_recent_contracts(spark: SparkSession, data_dir: str, output_dir: str |
     """The contract table with the later export upserted by number; written and read back."""
     t = ExportTables(spark, data_dir)
     return publish(BT.merge_recent_contracts(t.contracts, t.recent_contracts), "merged_contracts", output_dir)
+
+
+# Reference SQL (DuckDB) restating the jobs above over the raw exports.
+
+def _day_first(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({c}, {WHITE_SPACE}), '[0-9]{{1,2}}[./][0-9]{{1,2}}[./][0-9]{{4}}') "
+            f"THEN try_strptime(replace(trim({c}, {WHITE_SPACE}), '/', '.'), '%d.%m.%Y') END")
+
+
+PARSE_RECENT_CONTRACT_DATES_SQL = f"""
+SELECT contract_no, customer_id, contract_type,
+       CAST({_day_first('start_date')} AS TIMESTAMP) AS start_ts,
+       CAST({_day_first('end_date')} AS TIMESTAMP) AS end_ts
+FROM recent_contracts"""
+
+MERGE_RECENT_CONTRACTS_SQL = f"""
+WITH r AS (SELECT contract_no, customer_id, plan, contract_type, status,
+                  CAST({_day_first('start_date')} AS TIMESTAMP) AS start_ts,
+                  CAST({_day_first('end_date')} AS TIMESTAMP) AS end_ts FROM recent_contracts)
+SELECT coalesce(r.contract_no, m.contract_no) AS contract_no,
+       CASE WHEN r.contract_no IS NOT NULL THEN r.customer_id ELSE m.customer_id END AS customer_id,
+       CASE WHEN r.contract_no IS NOT NULL THEN r.plan ELSE m.plan END AS plan,
+       CASE WHEN r.contract_no IS NOT NULL THEN r.contract_type ELSE m.contract_type END AS contract_type,
+       CASE WHEN r.contract_no IS NOT NULL THEN r.status ELSE m.status END AS status,
+       CASE WHEN r.contract_no IS NOT NULL THEN r.start_ts ELSE m.start_ts END AS start_ts,
+       CASE WHEN r.contract_no IS NOT NULL THEN r.end_ts ELSE m.end_ts END AS end_ts,
+       CASE WHEN r.contract_no IS NOT NULL THEN 'recent' ELSE 'main' END AS origin
+FROM contracts m FULL OUTER JOIN r ON m.contract_no = r.contract_no"""

@@ -9,6 +9,7 @@ from renewcast.functions import entitled_days as entitled_days_expr
 from renewcast.functions import household_root as household_root_expr
 from renewcast.operators import contracts as C
 from renewcast.plans.context import DEFAULT_CUTOFF, Snapshot
+from renewcast.plans.sql_common import CLEAN_CONTRACTS_CTE, ENTITLED_DAYS_EXPR, LABELLED_CTE, WHITE_SPACE
 from renewcast.sources import ExportTables
 
 
@@ -91,3 +92,58 @@ def latest_contract_per_customer(spark: SparkSession, data_dir: str) -> DataFram
     parsed = parse_recent_dates(t.recent_contracts).select("customer_id", "contract_no", "contract_type", "end_ts")
     return C.latest_per_key(parsed, "customer_id", "end_ts").select(
         "customer_id", "contract_no", "contract_type", "end_ts")
+
+
+# Reference SQL (DuckDB) restating the jobs above over the raw exports.
+
+EXCLUDE_STAFF_SQL = """
+SELECT contract_no, customer_id, plan FROM contracts WHERE plan IS DISTINCT FROM 'staff'"""
+
+DROP_ERRONEOUS_CONTRACTS_SQL = f"""
+SELECT contract_no, customer_id FROM contracts c
+WHERE NOT EXISTS (SELECT 1 FROM cancellations x WHERE x.contract_no = c.contract_no
+                  AND trim(x.cancel_reason, {WHITE_SPACE}) = 'erroneous')"""
+
+CLEAN_CONTRACTS_SQL = f"""
+WITH {CLEAN_CONTRACTS_CTE}
+SELECT contract_no, customer_id, plan, member_kind, contract_type, status, sale_ts, start_ts, end_ts, amount
+FROM clean"""
+
+LABEL_RENEWALS_SQL = f"""
+WITH {LABELLED_CTE}
+SELECT contract_no, customer_id, start_ts, label FROM labelled"""
+
+PENDING_CONTRACTS_SQL = f"""
+WITH {LABELLED_CTE}
+SELECT contract_no, customer_id, end_ts FROM labelled
+WHERE label IS NULL AND end_ts <= TIMESTAMP '2025-01-01 00:00:00'"""
+
+RENEWAL_HISTORY_SQL = f"""
+WITH {LABELLED_CTE},
+per_customer AS (SELECT customer_id, avg(label) * 100 AS renewal_pct, coalesce(sum(label), 0) AS renewal_count
+                 FROM labelled WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT l.contract_no, p.renewal_pct, CAST(p.renewal_count AS BIGINT) AS renewal_count
+FROM labelled l LEFT JOIN per_customer p ON l.customer_id = p.customer_id"""
+
+RENEWAL_HISTORY_POINT_IN_TIME_SQL = f"""
+WITH {LABELLED_CTE}
+SELECT contract_no,
+  CASE WHEN customer_id IS NULL THEN NULL ELSE avg(label) OVER w * 100 END AS renewal_pct,
+  CASE WHEN customer_id IS NULL THEN NULL ELSE CAST(coalesce(sum(label) OVER w, 0) AS BIGINT) END AS renewal_count
+FROM labelled
+WINDOW w AS (PARTITION BY customer_id ORDER BY start_ts ASC NULLS LAST, contract_no
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+ENTITLED_DAYS_SQL = f"""
+WITH {CLEAN_CONTRACTS_CTE}
+SELECT contract_no, plan, CAST({ENTITLED_DAYS_EXPR} AS BIGINT) AS entitled_days FROM clean"""
+
+HOUSEHOLD_ROOT_SQL = """
+SELECT contract_no, split_part(coalesce(contract_no, ''), '-', 1) AS household_root FROM contracts"""
+
+BALANCED_WEIGHTS_SQL = f"""
+WITH {LABELLED_CTE},
+known AS (SELECT contract_no, label FROM labelled WHERE label IS NOT NULL)
+SELECT contract_no, label,
+       (SELECT count(*) FROM known) / (2.0 * count(*) OVER (PARTITION BY label)) AS weight
+FROM known"""

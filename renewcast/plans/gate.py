@@ -9,6 +9,8 @@ from renewcast.operators import usage as U
 from renewcast.operators import visits as V
 from renewcast.operators.bins import fixed_bins as fixed_bins_op
 from renewcast.plans.context import Snapshot
+from renewcast.plans.sql_common import (CLEAN_CONTRACTS_CTE, CLEAN_VISITS_CTE, LABELLED_CTE, RECENT_BAND_EXPR,
+                                        SHORT_VISITS_CTE, USAGE_CTE)
 from renewcast.sources import ExportTables
 
 _CLEAN = V.CLEAN_VISIT_COLUMNS
@@ -109,3 +111,60 @@ def renewal_rate_by_plan_and_recent_usage(spark: SparkSession, data_dir: str) ->
             .groupBy("plan", "recent_usage_pct_range")
             .agg(F.count(F.lit(1)).alias("contracts"), F.sum("label").cast("long").alias("renewed"))
             .withColumn("renewal_rate", F.col("renewed") / F.col("contracts")))
+
+
+# Reference SQL (DuckDB) restating the jobs above over the raw exports.
+
+FILTER_SHORT_VISITS_SQL = f"""
+WITH {SHORT_VISITS_CTE}
+SELECT customer_id, membership, entry_ts, exit_ts, source_file, stay_minutes FROM short_kept"""
+
+CLEAN_VISITS_SQL = f"""
+WITH {CLEAN_VISITS_CTE}
+SELECT * FROM clean_visits"""
+
+DEDUPE_GATE_VISITS_SQL = """
+SELECT customer_id, membership, entry_ts, exit_ts, entry_clock, exit_clock, venue, entry_device,
+       late_exit_minutes, min(source_file) AS first_file, count(*) AS copies
+FROM visits
+GROUP BY ALL"""
+
+USAGE_COUNTS_SQL = f"""
+WITH {USAGE_CTE}
+SELECT contract_no, total_visits, recent_visits FROM usage"""
+
+UTILIZATION_SQL = f"""
+WITH {USAGE_CTE}
+SELECT contract_no, usage_pct, recent_usage_pct FROM utilization"""
+
+FIXED_BINS_SQL = f"""
+WITH {USAGE_CTE}
+SELECT contract_no, recent_usage_pct, {RECENT_BAND_EXPR} AS recent_usage_pct_range FROM utilization"""
+
+RENEWAL_RATE_BY_PLAN_AND_RECENT_USAGE_SQL = f"""
+WITH {USAGE_CTE}, {LABELLED_CTE.replace(CLEAN_CONTRACTS_CTE + ",", "", 1)}
+SELECT l.plan, {RECENT_BAND_EXPR} AS recent_usage_pct_range,
+       count(*) AS contracts, sum(l.label) AS renewed, sum(l.label) / count(*) AS renewal_rate
+FROM labelled l JOIN utilization u ON l.contract_no = u.contract_no
+WHERE l.label IS NOT NULL
+GROUP BY ALL"""
+
+ASSIGN_CALLS_FIRST_MATCH_SQL = f"""
+WITH {CLEAN_CONTRACTS_CTE},
+calls AS (SELECT row_number() OVER () AS call_row, * FROM activities),
+matched AS (
+  SELECT k.call_row, arg_min(c.contract_no, (c.start_ts, c.contract_no)) AS contract_no
+  FROM calls k JOIN clean c ON k.customer_id = c.customer_id AND k.call_ts BETWEEN c.start_ts AND c.end_ts
+  GROUP BY k.call_row)
+SELECT k.customer_id, k.call_ts, k.agent, k.source_file, m.contract_no
+FROM calls k LEFT JOIN matched m ON k.call_row = m.call_row"""
+
+CALL_COUNTS_SQL = f"""
+WITH {CLEAN_CONTRACTS_CTE},
+calls AS (SELECT row_number() OVER () AS call_row, * FROM activities),
+matched AS (
+  SELECT k.call_row, arg_min(c.contract_no, (c.start_ts, c.contract_no)) AS contract_no
+  FROM calls k JOIN clean c ON k.customer_id = c.customer_id AND k.call_ts BETWEEN c.start_ts AND c.end_ts
+  GROUP BY k.call_row)
+SELECT c.contract_no, count(m.call_row) AS call_count
+FROM clean c LEFT JOIN matched m ON c.contract_no = m.contract_no GROUP BY c.contract_no"""

@@ -11,6 +11,7 @@ from renewcast.operators import contracts as C
 from renewcast.operators import features as FE
 from renewcast.operators import splits as SP
 from renewcast.plans.context import Snapshot
+from renewcast.plans.sql_common import LABELLED_CTE
 
 CATS = list(vocab.CATEGORICAL_FEATURES)
 
@@ -107,3 +108,47 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     usage = s.usage.join(s.known_labels.select("contract_no"), "contract_no", "left_semi")
     return FE.standardize(usage, ["total_visits", "recent_visits"]).select(
         "contract_no", "total_visits_z", "recent_visits_z")
+
+
+# Reference SQL (DuckDB) restating the jobs above over the raw exports.
+
+_LONG_LEVELS = """
+long AS (
+  SELECT contract_no, label, feature, level FROM (
+    SELECT contract_no, label, plan, member_kind, contract_type, status, gender, lead_source FROM labelled)
+  UNPIVOT (level FOR feature IN (plan, member_kind, contract_type, status, gender, lead_source)))"""
+
+LEVEL_COUNTS_SQL = f"""
+WITH {LABELLED_CTE}, {_LONG_LEVELS}
+SELECT feature, level, count(*) AS count FROM long GROUP BY feature, level"""
+
+LEVEL_TARGET_RATES_SQL = f"""
+WITH {LABELLED_CTE}, {_LONG_LEVELS}
+SELECT feature, level, count(*) AS n, avg(label) AS renewal_rate
+FROM long WHERE label IS NOT NULL GROUP BY feature, level"""
+
+CONTINGENCY_EXPECTED_SQL = f"""
+WITH {LABELLED_CTE}, {_LONG_LEVELS},
+obs AS (SELECT feature, level, label, count(*) AS observed FROM long WHERE label IS NOT NULL GROUP BY ALL),
+grid AS (SELECT DISTINCT feature, level, l.label FROM obs CROSS JOIN (VALUES (0), (1)) l(label)),
+cells AS (SELECT g.feature, g.level, g.label, coalesce(o.observed, 0) AS observed
+          FROM grid g LEFT JOIN obs o USING (feature, level, label))
+SELECT feature, level, CAST(label AS INTEGER) AS label, observed,
+       sum(observed) OVER (PARTITION BY feature, level) AS level_total,
+       sum(observed) OVER (PARTITION BY feature, label) AS label_total,
+       sum(observed) OVER (PARTITION BY feature) AS n,
+       sum(observed) OVER (PARTITION BY feature, level) * sum(observed) OVER (PARTITION BY feature, label)
+         / sum(observed) OVER (PARTITION BY feature) AS expected
+FROM cells"""
+
+FIRST_LEVEL_PROFILE_SQL = f"""
+WITH {LABELLED_CTE}, {_LONG_LEVELS}
+SELECT feature, min(level) AS base_level FROM long GROUP BY feature"""
+
+CHRONOLOGICAL_SPLIT_SQL = f"""
+WITH {LABELLED_CTE},
+known AS (SELECT contract_no, start_ts,
+                 row_number() OVER (ORDER BY start_ts, contract_no) AS pos, count(*) OVER () AS n
+          FROM labelled WHERE label IS NOT NULL AND start_ts IS NOT NULL)
+SELECT contract_no, start_ts, CASE WHEN pos <= floor(n * 4 / 5) THEN 'train' ELSE 'test' END AS split
+FROM known"""

@@ -9,6 +9,7 @@ from renewcast import vocab
 from renewcast.operators import metrics as M
 from renewcast.operators import scoring as SC
 from renewcast.plans.context import DEFAULT_CUTOFF, Snapshot
+from renewcast.plans.sql_common import LABELLED_CTE
 from renewcast.sources import ExportTables
 from renewcast.sources.sinks import publish
 
@@ -95,3 +96,84 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Threshold with the best F1 and how many contracts it calls positive."""
     return M.best_f1_threshold(_curve(spark, data_dir))
+
+
+# Reference SQL (DuckDB) restating the jobs above over the raw exports.
+
+_SCORED = LABELLED_CTE + """,
+sc AS (SELECT DISTINCT feature, level, coefficient FROM scorecard),
+icpt AS (SELECT coalesce(max(coefficient), 0) AS b FROM sc WHERE feature = 'intercept'),
+scored AS (
+  SELECT l.*, i.b
+     + coalesce((SELECT max(coefficient) FROM sc WHERE feature = 'plan' AND level = l.plan), 0)
+     + coalesce((SELECT max(coefficient) FROM sc WHERE feature = 'gender' AND level = l.gender), 0)
+     + coalesce((SELECT max(coefficient) FROM sc WHERE feature = 'contract_type' AND level = l.contract_type), 0)
+     AS score
+  FROM labelled l CROSS JOIN icpt i),
+probs AS (SELECT *, 1 / (1 + exp(-score)) AS probability FROM scored),
+classed AS (SELECT *, CAST(probability >= 0.5 AS INTEGER) AS predicted FROM probs)"""
+
+SCORE_WITH_SCORECARD_SQL = f"""
+WITH {_SCORED}
+SELECT contract_no, customer_id, score, probability, predicted FROM classed
+WHERE label IS NULL AND end_ts <= TIMESTAMP '2025-01-01 00:00:00'"""
+
+CLASSIFY_THRESHOLDS_SQL = f"""
+WITH {_SCORED}
+SELECT contract_no, CAST(probability >= 0.3 AS INTEGER) AS class_0_3, CAST(probability >= 0.5 AS INTEGER) AS class_0_5,
+       CAST(probability >= 0.7 AS INTEGER) AS class_0_7
+FROM classed WHERE label IS NULL AND end_ts <= TIMESTAMP '2025-01-01 00:00:00'"""
+
+RANK_BY_PROBABILITY_SQL = f"""
+WITH {_SCORED}
+SELECT contract_no, probability, row_number() OVER (ORDER BY probability DESC, contract_no) AS rank
+FROM classed WHERE label IS NULL AND end_ts <= TIMESTAMP '2025-01-01 00:00:00'"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH {_SCORED},
+grid AS (SELECT a.label, b.predicted FROM (VALUES (0), (1)) a(label), (VALUES (0), (1)) b(predicted)),
+counts AS (SELECT label, predicted, count(*) AS n FROM classed WHERE label IS NOT NULL GROUP BY ALL)
+SELECT g.label, g.predicted, coalesce(c.n, 0) AS count FROM grid g LEFT JOIN counts c USING (label, predicted)"""
+
+PR_CURVE_SQL = f"""
+WITH {_SCORED},
+known AS (SELECT probability, label FROM classed WHERE label IS NOT NULL),
+thresholds AS (SELECT DISTINCT probability AS threshold FROM known)
+SELECT t.threshold,
+       (SELECT sum(label) FROM known WHERE probability >= t.threshold) * 1.0
+         / (SELECT count(*) FROM known WHERE probability >= t.threshold) AS precision,
+       coalesce((SELECT sum(label) FROM known WHERE probability >= t.threshold) * 1.0
+         / nullif((SELECT sum(label) FROM known), 0), 0) AS recall
+FROM thresholds t"""
+
+AVERAGE_PRECISION_SQL = f"""
+WITH {_SCORED},
+known AS (SELECT probability, label FROM classed WHERE label IS NOT NULL),
+curve AS (
+  SELECT probability AS threshold,
+         sum(sum(label)) OVER (ORDER BY probability DESC) * 1.0
+           / sum(count(*)) OVER (ORDER BY probability DESC) AS precision,
+         sum(sum(label)) OVER (ORDER BY probability DESC) * 1.0 / (SELECT sum(label) FROM known) AS recall
+  FROM known GROUP BY probability),
+steps AS (SELECT (recall - coalesce(lag(recall) OVER (ORDER BY threshold DESC), 0)) * precision AS part
+          FROM curve)
+SELECT coalesce(sum(part), 0) AS ap FROM steps"""
+
+ODDS_RATIOS_SQL = """
+SELECT DISTINCT feature, level, coefficient, exp(coefficient) AS odds_ratio FROM scorecard
+WHERE feature <> 'intercept'"""
+
+LOAD_SCORECARD_SQL = """
+WITH sc AS (SELECT DISTINCT feature, level, coefficient FROM scorecard)
+SELECT feature, level, coefficient, (SELECT max(coefficient) FROM sc WHERE feature = 'intercept') AS intercept
+FROM sc WHERE feature <> 'intercept'"""
+
+EXPLAIN_SCORES_SQL = f"""
+WITH {_SCORED},
+pending AS (SELECT * FROM classed WHERE label IS NULL AND end_ts <= TIMESTAMP '2025-01-01 00:00:00'),
+long AS (
+  SELECT contract_no, 'plan' AS feature, plan AS level FROM pending
+  UNION ALL SELECT contract_no, 'gender', gender FROM pending
+  UNION ALL SELECT contract_no, 'contract_type', contract_type FROM pending)
+SELECT l.contract_no, l.feature, l.level, s.coefficient, exp(s.coefficient) AS odds_ratio
+FROM long l LEFT JOIN sc s ON s.feature = l.feature AND s.level = l.level"""
