@@ -83,15 +83,20 @@ def entitled_days(plan, start, end, weekday_plans: Sequence[str] = vocab.WEEKDAY
     return F.when(s.isNotNull() & e.isNotNull(), days)
 
 
-_CLOCK = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])$"
-
-
 def clock_minutes(c) -> Column:
-    """Minute of day of an ``H:MM``/``HH:MM`` clock string; NULL when unparsable."""
+    """Minute of day of an ``H:MM``/``HH:MM`` clock string; NULL when unparsable.
+
+    Valid text is one or two hour digits (0-23), a colon and two minute
+    digits (00-59), nothing else.  Checked with plain string functions
+    (no regular expression), which keeps the per-row cost low on gate logs.
+    """
     c = _col(c)
-    ok = c.rlike(_CLOCK)
-    hours = F.regexp_extract(c, _CLOCK, 1).try_cast("int")
-    minutes = F.regexp_extract(c, _CLOCK, 2).try_cast("int")
+    colon = F.instr(c, ":")
+    only_digits_and_colon = F.translate(c, "0123456789", "") == F.lit(":")
+    shape_ok = only_digits_and_colon & colon.isin(2, 3) & (F.length(c) == colon + 2)
+    hours = F.substring(c, F.lit(1), colon - 1).try_cast("int")
+    minutes = F.substring(c, colon + 1, F.lit(2)).try_cast("int")
+    ok = shape_ok & (hours <= 23) & (minutes <= 59)
     return F.when(ok, hours * 60 + minutes)
 
 

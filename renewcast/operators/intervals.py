@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewcast.operators.keys import salted_join
+from renewcast.session import persist
 
 INTERVAL_FIELDS = ("start_ts", "contract_no", "end_ts")
 
@@ -60,8 +61,9 @@ def event_statistics(events: DataFrame, ts: str, key: str = "customer_id",
     cleaning only removes rows, and a superset of hot keys is harmless.
     Returns ``(months, hot)`` for :func:`covering_contracts`.
     """
-    counts = (events.filter(F.col(ts).isNotNull())
-              .groupBy(key, month_index(ts).alias("_bucket")).agg(F.count(F.lit(1)).alias("_n")))
+    # One row per (key, month): read twice below, so kept rather than recounted.
+    counts = persist(events.filter(F.col(ts).isNotNull())
+                     .groupBy(key, month_index(ts).alias("_bucket")).agg(F.count(F.lit(1)).alias("_n")))
     months = counts.agg(F.min("_bucket").alias("_lo"), F.max("_bucket").alias("_hi"))
     hot = counts.filter(F.col("_n") > hot_threshold).select(key, "_bucket", F.lit(True).alias("_hot"))
     return months, hot
