@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renewcast import vocab
-from renewcast.functions import elapsed_micros, entitled_days, format_hour, fractional_hour, time_band
+from renewcast.functions import elapsed_micros, entitled_days, time_band
 from renewcast.operators.intervals import covering_contracts
 
 
@@ -55,20 +55,45 @@ def utilization(usage: DataFrame, weekday_plans: Sequence[str] = vocab.WEEKDAY_P
             .withColumn("recent_usage_pct", F.col("recent_visits") / F.lit(float(recent_days)) * 100.0))
 
 
+def _minute_of_day(c: str):
+    return F.hour(c) * 60 + F.minute(c)
+
+
+def _mean_clock(total, count, scale: int = 1):
+    """``HH:MM`` of the mean of minute-of-day values, truncated, from their integer sum.
+
+    Integer arithmetic keeps the truncation exact: a float mean such as
+    8.1666... hours can fall either side of 08:10 depending on summation order.
+    """
+    denom = count * F.lit(scale)
+    hours = F.floor(total / (denom * 60))
+    minutes = F.floor(F.pmod(total, denom * 60) / denom)
+    return F.when(count > 0, F.format_string("%02d:%02d", hours.cast("int"), minutes.cast("int")))
+
+
 def visit_profile(first_matched: DataFrame) -> DataFrame:
-    """Per contract: first membership, mean clock times, mean stay and the band of the mean midpoint."""
-    entry_h = fractional_hour("entry_ts")
-    exit_h = fractional_hour("exit_ts")
+    """Per contract: first membership, mean clock times, mean stay and the band of the mean midpoint.
+
+    Clock times are hours and minutes of the timestamps (seconds ignored);
+    the midpoint is the mean of entry and exit.  The band comes from the
+    integer hour of the mean midpoint.
+    """
+    entry_m = _minute_of_day("entry_ts")
+    exit_m = _minute_of_day("exit_ts")
     minutes = elapsed_micros("entry_ts", "exit_ts") / F.lit(60_000_000.0)
     prof = (first_matched.groupBy("contract_no").agg(
         F.min_by(F.col("membership"), F.struct(F.col("entry_ts"), F.col("membership"))).alias("membership"),
-        F.avg(entry_h).alias("_entry"), F.avg(exit_h).alias("_exit"),
-        F.avg((entry_h + exit_h) / 2).alias("_mid"), F.avg(minutes).alias("avg_visit_minutes")))
+        F.sum(entry_m).alias("_se"), F.count(entry_m).alias("_ne"),
+        F.sum(exit_m).alias("_sx"), F.count(exit_m).alias("_nx"),
+        F.sum(entry_m + exit_m).alias("_sm"), F.count(entry_m + exit_m).alias("_nm"),
+        F.avg(minutes).alias("avg_visit_minutes")))
+    mid_hour = F.when(F.col("_nm") > 0, F.floor(F.col("_sm") / (F.col("_nm") * 120)))
     return prof.select(
         "contract_no", "membership",
-        format_hour("_entry").alias("avg_entry_time"), format_hour("_exit").alias("avg_exit_time"),
-        format_hour("_mid").alias("avg_midpoint_time"), "avg_visit_minutes",
-        time_band("_mid").alias("time_band"))
+        _mean_clock(F.col("_se"), F.col("_ne")).alias("avg_entry_time"),
+        _mean_clock(F.col("_sx"), F.col("_nx")).alias("avg_exit_time"),
+        _mean_clock(F.col("_sm"), F.col("_nm"), 2).alias("avg_midpoint_time"), "avg_visit_minutes",
+        time_band(mid_hour).alias("time_band"))
 
 
 def assign_calls(calls: DataFrame, contracts: DataFrame, **kw) -> DataFrame:

@@ -147,3 +147,18 @@ known AS (SELECT contract_no, label FROM labelled WHERE label IS NOT NULL)
 SELECT contract_no, label,
        (SELECT count(*) FROM known) / (2.0 * count(*) OVER (PARTITION BY label)) AS weight
 FROM known"""
+
+CONTRACT_AGES_SQL = f"""
+WITH non_staff AS (SELECT * FROM contracts WHERE plan IS DISTINCT FROM 'staff'),
+mean_birth AS (SELECT make_timestamp(CAST(round(avg(CAST(epoch_us(birth_ts) AS HUGEINT))) AS BIGINT)) AS mb
+               FROM non_staff),
+{CLEAN_CONTRACTS_CTE},
+aged AS (
+  SELECT c.contract_no, c.member_kind,
+         CAST(floor(floor(date_diff('microsecond', coalesce(c.birth_ts, m.mb), c.sale_ts) / 86400000000.0) / 365)
+              AS BIGINT) AS age
+  FROM clean c CROSS JOIN mean_birth m),
+mean_age AS (SELECT avg(age) AS ma FROM aged)
+SELECT contract_no,
+       CASE WHEN member_kind = 'individual' AND age < 18 THEN CAST(trunc(ma) AS BIGINT) ELSE age END AS age
+FROM aged CROSS JOIN mean_age"""

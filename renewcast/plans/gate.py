@@ -9,8 +9,8 @@ from renewcast.operators import usage as U
 from renewcast.operators import visits as V
 from renewcast.operators.bins import fixed_bins as fixed_bins_op
 from renewcast.plans.context import Snapshot
-from renewcast.plans.sql_common import (CLEAN_CONTRACTS_CTE, CLEAN_VISITS_CTE, LABELLED_CTE, RECENT_BAND_EXPR,
-                                        SHORT_VISITS_CTE, USAGE_CTE)
+from renewcast.plans.sql_common import (CLEAN_CONTRACTS_CTE, CLEAN_VISITS_CTE, FIRST_MATCH_CTE, LABELLED_CTE,
+                                        PROFILE_CTE, RECENT_BAND_EXPR, SHORT_VISITS_CTE, USAGE_CTE)
 from renewcast.sources import ExportTables
 
 _CLEAN = V.CLEAN_VISIT_COLUMNS
@@ -168,3 +168,54 @@ matched AS (
   GROUP BY k.call_row)
 SELECT c.contract_no, count(m.call_row) AS call_count
 FROM clean c LEFT JOIN matched m ON c.contract_no = m.contract_no GROUP BY c.contract_no"""
+
+ASSIGN_VISITS_FIRST_MATCH_SQL = f"""
+WITH {FIRST_MATCH_CTE}
+SELECT customer_id, membership, entry_ts, exit_ts, source_file, contract_no FROM first_matched"""
+
+VISIT_PROFILE_SQL = f"""
+WITH {PROFILE_CTE}
+SELECT * FROM profile"""
+
+SHADOWED_CONTRACTS_SQL = f"""
+WITH {PROFILE_CTE},
+usage AS (
+  SELECT c.contract_no, count(v.entry_ts) AS total_visits
+  FROM clean c LEFT JOIN clean_visits v ON v.customer_id = c.customer_id AND v.entry_ts BETWEEN c.start_ts AND c.end_ts
+  GROUP BY c.contract_no)
+SELECT contract_no, total_visits FROM usage
+WHERE total_visits > 0 AND contract_no NOT IN (SELECT contract_no FROM profile)"""
+
+CONTRACT_ACTIVITY_SQL = f"""
+WITH {USAGE_CTE},
+vrow AS (SELECT row_number() OVER () AS vid, * FROM clean_visits),
+fm AS (
+  SELECT v.vid, arg_min(c.contract_no, (c.start_ts, c.contract_no)) AS contract_no
+  FROM vrow v JOIN clean c ON v.customer_id = c.customer_id AND v.entry_ts BETWEEN c.start_ts AND c.end_ts
+  GROUP BY v.vid),
+first_matched AS (SELECT v.* EXCLUDE (vid), fm.contract_no FROM vrow v JOIN fm ON v.vid = fm.vid),
+prof AS (
+  SELECT contract_no, avg(date_diff('microsecond', entry_ts, exit_ts) / 60000000.0) AS avg_visit_minutes,
+         CAST(sum(hour(entry_ts) * 60 + minute(entry_ts) + hour(exit_ts) * 60 + minute(exit_ts))
+              // (count(hour(entry_ts) * 60 + minute(entry_ts) + hour(exit_ts) * 60 + minute(exit_ts)) * 120)
+              AS DOUBLE) AS m
+  FROM first_matched GROUP BY contract_no),
+band AS (
+  SELECT contract_no, avg_visit_minutes,
+         CASE WHEN floor(m) >= 6 AND floor(m) < 11 THEN '6-11' WHEN floor(m) >= 11 AND floor(m) < 15 THEN '11-15'
+              WHEN floor(m) >= 15 AND floor(m) < 19 THEN '15-19' WHEN floor(m) >= 19 AND floor(m) < 23 THEN '19-23'
+              ELSE 'Outside Defined Intervals' END AS time_band
+  FROM prof),
+calls AS (SELECT row_number() OVER () AS call_row, * FROM activities),
+cm AS (
+  SELECT k.call_row, arg_min(c.contract_no, (c.start_ts, c.contract_no)) AS contract_no
+  FROM calls k JOIN clean c ON k.customer_id = c.customer_id AND k.call_ts BETWEEN c.start_ts AND c.end_ts
+  GROUP BY k.call_row),
+call_counts AS (SELECT contract_no, count(*) AS call_count FROM cm GROUP BY contract_no)
+SELECT u.contract_no, u.total_visits, u.recent_visits, u.usage_pct, u.recent_usage_pct,
+       coalesce(k.call_count, 0) AS call_count,
+       CASE WHEN u.total_visits = 0 AND b.contract_no IS NULL THEN 0.0 ELSE b.avg_visit_minutes END AS avg_visit_minutes,
+       CASE WHEN u.total_visits = 0 AND b.contract_no IS NULL THEN '0' ELSE b.time_band END AS time_band
+FROM utilization u LEFT JOIN band b ON u.contract_no = b.contract_no
+LEFT JOIN call_counts k ON u.contract_no = k.contract_no
+WHERE NOT (u.total_visits > 0 AND b.contract_no IS NULL)"""

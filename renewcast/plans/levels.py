@@ -11,7 +11,8 @@ from renewcast.operators import contracts as C
 from renewcast.operators import features as FE
 from renewcast.operators import splits as SP
 from renewcast.plans.context import Snapshot
-from renewcast.plans.sql_common import LABELLED_CTE
+from renewcast.plans.sql_common import (BASE_PROFILE_CTE, CLEAN_CONTRACTS_CTE, FEATURE_ORDER, LABELLED_CTE,
+                                        LONG_CLEAN_LEVELS, USAGE_CTE)
 
 CATS = list(vocab.CATEGORICAL_FEATURES)
 
@@ -152,3 +153,57 @@ known AS (SELECT contract_no, start_ts,
           FROM labelled WHERE label IS NOT NULL AND start_ts IS NOT NULL)
 SELECT contract_no, start_ts, CASE WHEN pos <= floor(n * 4 / 5) THEN 'train' ELSE 'test' END AS split
 FROM known"""
+
+COLLAPSE_RARE_LEVELS_SQL = f"""
+WITH {LABELLED_CTE}, {_LONG_LEVELS},
+obs AS (SELECT feature, level, label, count(*) AS observed FROM long WHERE label IS NOT NULL GROUP BY ALL),
+level_tot AS (SELECT feature, level, sum(observed) AS lt FROM obs GROUP BY ALL),
+label_tot AS (SELECT feature, l.label, coalesce(sum(observed), 0) AS bt
+              FROM (SELECT DISTINCT feature FROM obs) f CROSS JOIN (VALUES (0), (1)) l(label)
+              LEFT JOIN obs USING (feature, label) GROUP BY ALL),
+n AS (SELECT feature, sum(observed) AS n FROM obs GROUP BY feature),
+rare AS (SELECT t.feature, t.level, min(t.lt * b.bt / n.n) < 5 AS is_rare
+         FROM level_tot t JOIN label_tot b USING (feature) JOIN n USING (feature) GROUP BY ALL),
+all_levels AS (SELECT DISTINCT feature, level FROM long)
+SELECT a.feature, a.level, CASE WHEN coalesce(r.is_rare, false) THEN 'Others' ELSE a.level END AS mapped
+FROM all_levels a LEFT JOIN rare r USING (feature, level)"""
+
+BASE_PROFILE_SQL = f"""
+WITH {LABELLED_CTE}, {BASE_PROFILE_CTE}
+SELECT feature, base_level FROM base"""
+
+_LAYOUT = """
+layout AS (
+  SELECT feature, level, feature || '_' || level AS name,
+         CAST(row_number() OVER (ORDER BY {order}, cnt DESC, level) - 1 AS INTEGER) AS position
+  FROM (SELECT feature, level, count(*) AS cnt FROM {counted} GROUP BY ALL) c
+  WHERE level IS DISTINCT FROM (SELECT base_level FROM {base} b WHERE b.feature = c.feature))"""
+
+REFERENCE_ENCODE_SQL = f"""
+WITH {LABELLED_CTE}, {BASE_PROFILE_CTE}, {_LAYOUT.format(order=FEATURE_ORDER, counted="long_clean", base="base")}
+SELECT l.contract_no, l.feature, y.name, y.position FROM long_clean l JOIN layout y USING (feature, level)"""
+
+DUMMY_ENCODE_SQL = f"""
+WITH {USAGE_CTE}, {LABELLED_CTE.replace(CLEAN_CONTRACTS_CTE + ",", "", 1)}, {LONG_CLEAN_LEVELS},
+first_base AS (SELECT feature, min(level) AS base_level FROM long_clean GROUP BY feature),
+{_LAYOUT.format(order=FEATURE_ORDER, counted="long_clean", base="first_base")}
+SELECT l.contract_no, l.feature, y.name, y.position, u.total_visits, u.recent_visits
+FROM long_clean l JOIN layout y USING (feature, level) JOIN usage u ON u.contract_no = l.contract_no"""
+
+ALIGN_FEATURES_SQL = f"""
+WITH {LABELLED_CTE}, {BASE_PROFILE_CTE},
+known AS (SELECT * FROM long_clean WHERE label IS NOT NULL),
+{_LAYOUT.format(order=FEATURE_ORDER, counted="known", base="base")},
+pending AS (SELECT contract_no FROM labelled WHERE label IS NULL AND end_ts <= TIMESTAMP '2025-01-01 00:00:00')
+SELECT l.contract_no, l.feature, y.name, y.position
+FROM long_clean l JOIN layout y USING (feature, level) WHERE l.contract_no IN (SELECT contract_no FROM pending)"""
+
+STANDARDIZE_SQL = f"""
+WITH {USAGE_CTE}, {LABELLED_CTE.replace(CLEAN_CONTRACTS_CTE + ",", "", 1)},
+known AS (SELECT u.contract_no, u.total_visits, u.recent_visits FROM usage u
+          JOIN labelled l ON l.contract_no = u.contract_no WHERE l.label IS NOT NULL),
+s AS (SELECT avg(total_visits) AS mt, stddev_pop(total_visits) AS st, avg(recent_visits) AS mr,
+             stddev_pop(recent_visits) AS sr FROM known)
+SELECT contract_no, (total_visits - mt) / CASE WHEN st = 0 THEN 1 ELSE st END AS total_visits_z,
+       (recent_visits - mr) / CASE WHEN sr = 0 THEN 1 ELSE sr END AS recent_visits_z
+FROM known CROSS JOIN s"""

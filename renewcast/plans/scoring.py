@@ -177,3 +177,42 @@ long AS (
   UNION ALL SELECT contract_no, 'contract_type', contract_type FROM pending)
 SELECT l.contract_no, l.feature, l.level, s.coefficient, exp(s.coefficient) AS odds_ratio
 FROM long l LEFT JOIN sc s ON s.feature = l.feature AND s.level = l.level"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH {_SCORED},
+k AS (SELECT label, predicted FROM classed WHERE label IS NOT NULL),
+c AS (SELECT count(*) FILTER (WHERE label = 0 AND predicted = 0) AS tn,
+             count(*) FILTER (WHERE label = 0 AND predicted = 1) AS fp,
+             count(*) FILTER (WHERE label = 1 AND predicted = 0) AS fn,
+             count(*) FILTER (WHERE label = 1 AND predicted = 1) AS tp FROM k),
+pr AS (SELECT *, coalesce(tn / nullif(tn + fn, 0), 0) AS p0, coalesce(tn / nullif(tn + fp, 0), 0) AS r0,
+              coalesce(tp / nullif(tp + fp, 0), 0) AS p1, coalesce(tp / nullif(tp + fn, 0), 0) AS r1,
+              tn + fp AS s0, tp + fn AS s1, tn + fp + fn + tp AS total FROM c),
+f AS (SELECT *, coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0) AS f0, coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0) AS f1,
+             coalesce((tp + tn) / nullif(total, 0), 0) AS acc FROM pr)
+SELECT '0' AS class, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, s1 FROM f
+UNION ALL SELECT 'accuracy', acc, acc, acc, total FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, total FROM f
+UNION ALL SELECT 'weighted avg', coalesce((p0 * s0 + p1 * s1) / nullif(total, 0), 0),
+                 coalesce((r0 * s0 + r1 * s1) / nullif(total, 0), 0), coalesce((f0 * s0 + f1 * s1) / nullif(total, 0), 0),
+                 total FROM f"""
+
+BEST_F1_THRESHOLD_SQL = f"""
+WITH {_SCORED},
+known AS (SELECT probability, label FROM classed WHERE label IS NOT NULL),
+curve AS (
+  SELECT t.threshold, (SELECT count(*) FROM known WHERE probability >= t.threshold) AS pp,
+         (SELECT sum(label) FROM known WHERE probability >= t.threshold) * 1.0
+           / (SELECT count(*) FROM known WHERE probability >= t.threshold) AS precision,
+         coalesce((SELECT sum(label) FROM known WHERE probability >= t.threshold) * 1.0
+           / nullif((SELECT sum(label) FROM known), 0), 0) AS recall
+  FROM (SELECT DISTINCT probability AS threshold FROM known) t),
+f AS (SELECT *, 2 * precision * recall / (precision + recall + 1e-8) AS f1 FROM curve)
+SELECT threshold, precision, recall, f1, pp AS predicted_positive FROM f
+ORDER BY f1 DESC, threshold ASC LIMIT 1"""
+
+CALL_LISTS_SQL = f"""
+WITH {_SCORED}
+SELECT customer_id, contract_no, predicted, CASE WHEN predicted = 1 THEN 'renewers' ELSE 'churners' END AS list
+FROM classed WHERE label IS NULL AND end_ts <= TIMESTAMP '2025-01-01 00:00:00'"""

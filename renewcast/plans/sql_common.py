@@ -107,3 +107,61 @@ RECENT_BAND_EXPR = """
   CASE WHEN recent_usage_pct >= 0 AND recent_usage_pct <= 1 THEN '[0.00-1.00)'
        WHEN recent_usage_pct > 1 AND recent_usage_pct <= 30 THEN '[1.00-30.00)'
        WHEN recent_usage_pct > 30 AND recent_usage_pct <= 100 THEN '[30.00-100.00)' END"""
+
+FIRST_MATCH_CTE = CLEAN_VISITS_CTE + "," + CLEAN_CONTRACTS_CTE + """,
+vrow AS (SELECT row_number() OVER () AS vid, * FROM clean_visits),
+fm AS (
+  SELECT v.vid, arg_min(c.contract_no, (c.start_ts, c.contract_no)) AS contract_no
+  FROM vrow v JOIN clean c ON v.customer_id = c.customer_id AND v.entry_ts BETWEEN c.start_ts AND c.end_ts
+  GROUP BY v.vid),
+first_matched AS (SELECT v.* EXCLUDE (vid), fm.contract_no FROM vrow v JOIN fm ON v.vid = fm.vid)"""
+
+
+def _hhmm(total: str, count: str, scale: int = 1) -> str:
+    d = f"({count} * {scale})"
+    return (f"CASE WHEN {count} > 0 THEN printf('%02d:%02d', CAST({total} // ({d} * 60) AS INTEGER), "
+            f"CAST(({total} % ({d} * 60)) // {d} AS INTEGER)) END")
+
+
+PROFILE_CTE = FIRST_MATCH_CTE + f""",
+clocks AS (
+  SELECT contract_no, membership, entry_ts, hour(entry_ts) * 60 + minute(entry_ts) AS em,
+         hour(exit_ts) * 60 + minute(exit_ts) AS xm,
+         date_diff('microsecond', entry_ts, exit_ts) / 60000000.0 AS minutes
+  FROM first_matched),
+sums AS (
+  SELECT contract_no, arg_min(membership, (entry_ts, membership)) AS membership,
+         sum(em) AS se, count(em) AS ne, sum(xm) AS sx, count(xm) AS nx, sum(em + xm) AS sm, count(em + xm) AS nm,
+         avg(minutes) AS avg_visit_minutes
+  FROM clocks GROUP BY contract_no),
+profile AS (
+  SELECT contract_no, membership, {_hhmm('se', 'ne')} AS avg_entry_time, {_hhmm('sx', 'nx')} AS avg_exit_time,
+         {_hhmm('sm', 'nm', 2)} AS avg_midpoint_time, avg_visit_minutes,
+         CASE WHEN nm = 0 THEN 'Outside Defined Intervals'
+              WHEN sm // (nm * 120) >= 6 AND sm // (nm * 120) < 11 THEN '6-11'
+              WHEN sm // (nm * 120) >= 11 AND sm // (nm * 120) < 15 THEN '11-15'
+              WHEN sm // (nm * 120) >= 15 AND sm // (nm * 120) < 19 THEN '15-19'
+              WHEN sm // (nm * 120) >= 19 AND sm // (nm * 120) < 23 THEN '19-23'
+              ELSE 'Outside Defined Intervals' END AS time_band
+  FROM sums)"""
+
+LONG_CLEAN_LEVELS = """
+long_clean AS (
+  SELECT contract_no, label, feature, level FROM (
+    SELECT contract_no, label, plan, member_kind, contract_type, status, gender, lead_source FROM labelled)
+  UNPIVOT (level FOR feature IN (plan, member_kind, contract_type, status, gender, lead_source)))"""
+
+FEATURE_ORDER = """
+CASE feature WHEN 'plan' THEN 0 WHEN 'member_kind' THEN 1 WHEN 'contract_type' THEN 2 WHEN 'status' THEN 3
+             WHEN 'gender' THEN 4 WHEN 'lead_source' THEN 5 END"""
+
+BASE_PROFILE_CTE = LONG_CLEAN_LEVELS + """,
+rates AS (SELECT feature, level, count(*) AS n, avg(label) AS renewal_rate
+          FROM long_clean WHERE label IS NOT NULL GROUP BY feature, level),
+medians AS (SELECT feature, median(renewal_rate) AS med FROM rates GROUP BY feature),
+base AS (
+  SELECT r.feature,
+         CASE WHEN arg_min(r.n, (round(abs(r.renewal_rate - m.med), 12), -r.n, r.level)) >= 500
+              THEN arg_min(r.level, (round(abs(r.renewal_rate - m.med), 12), -r.n, r.level))
+              ELSE arg_min(r.level, (-r.n, r.level)) END AS base_level
+  FROM rates r JOIN medians m ON r.feature = m.feature GROUP BY r.feature)"""
