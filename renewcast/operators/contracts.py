@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from renewcast import vocab
 from renewcast.functions import age_at, micros_to_ts, strip_unicode, ts_to_micros
-from renewcast.operators.keys import null_safe_partition_key
+from renewcast.operators.keys import left_join_scatter_nulls, null_safe_partition_key
 
 CONTRACT_CORE = ["contract_no", "customer_id", "plan", "member_kind", "contract_type", "status",
                  "sale_ts", "start_ts", "end_ts", "amount"]
@@ -56,8 +56,28 @@ def _customer_order():
     return [F.col("start_ts").asc_nulls_last(), F.col("contract_no").asc()]
 
 
-def _customer_window():
-    return (Window.partitionBy("customer_id", "_null_part").orderBy(*_customer_order()))
+# The customer's contracts in order, split by start day so that no window
+# partition holds more than one customer's contracts of one day.  A missing
+# start sorts last, as the largest day.
+_LAST_DAY = 2 ** 31 - 1
+
+
+def _start_day():
+    return F.coalesce(F.datediff(F.to_date("start_ts"), F.lit("1970-01-01")), F.lit(_LAST_DAY))
+
+
+def _with_day(df: DataFrame) -> DataFrame:
+    return (df.withColumn("_day", _start_day())
+            .withColumn("_null_part", null_safe_partition_key("customer_id", ["contract_no"])))
+
+
+def _day_window():
+    return Window.partitionBy("customer_id", "_null_part", "_day").orderBy(*_customer_order())
+
+
+def _per_day_window():
+    # Over the per-(customer, day) table: at most one row per calendar day per customer.
+    return Window.partitionBy("customer_id").orderBy("_day")
 
 
 def label_renewals(contracts: DataFrame,
@@ -70,19 +90,34 @@ def label_renewals(contracts: DataFrame,
     starts last), then number.  With a successor the contract renewed when it
     is closed and the successor is a renewal or update, or when the successor
     has not started.  Without one it is undecided while active, else 0.
-    Contracts without a customer have no successor; they are scattered over
-    partitions instead of forming one giant window partition.
+    Contracts without a customer have no successor.
+
+    The successor is found inside the contract's (customer, start day) group,
+    or else it is the first contract of the customer's next day with one:
+    a window over a table with one row per (customer, day).  So a customer
+    with very many contracts never forms one giant window partition.
     """
-    w = _customer_window()
-    df = contracts.withColumn("_null_part", null_safe_partition_key("customer_id", ["contract_no"]))
-    has_next = F.lead(F.lit(1), 1).over(w).isNotNull() & F.col("customer_id").isNotNull()
-    next_type = F.lead("contract_type", 1).over(w)
-    next_status = F.lead("status", 1).over(w)
+    df = _with_day(contracts)
+    w = _day_window()
+    df = (df.withColumn("_in_type", F.lead("contract_type", 1).over(w))
+          .withColumn("_in_status", F.lead("status", 1).over(w))
+          .withColumn("_in_next", F.lead(F.lit(1), 1).over(w).isNotNull()))
+    order_key = F.struct(F.col("start_ts").isNull(), F.col("start_ts"), F.col("contract_no"))
+    firsts = (contracts.filter(F.col("customer_id").isNotNull()).withColumn("_day", _start_day())
+              .groupBy("customer_id", "_day")
+              .agg(F.min_by(F.struct("contract_type", "status"), order_key).alias("_first")))
+    nexts = firsts.select("customer_id", "_day", F.lead("_first", 1).over(_per_day_window()).alias("_next_day"))
+    df = left_join_scatter_nulls(df, nexts, ["customer_id", "_day"], ["contract_no"])
+    has_customer = F.col("customer_id").isNotNull()
+    has_next = has_customer & (F.col("_in_next") | F.col("_next_day").isNotNull())
+    next_type = F.when(F.col("_in_next"), F.col("_in_type")).otherwise(F.col("_next_day.contract_type"))
+    next_status = F.when(F.col("_in_next"), F.col("_in_status")).otherwise(F.col("_next_day.status"))
     renewed = ((F.col("status") == closed) & next_type.isin(*renewing_types)) | (next_status == not_started)
     label = (F.when(has_next, F.coalesce(renewed, F.lit(False)).cast("int"))
              .when(F.col("status") == active, F.lit(None).cast("int"))
              .otherwise(F.lit(0)))
-    return df.withColumn("label", label).drop("_null_part")
+    return (df.withColumn("label", label)
+            .drop("_day", "_null_part", "_in_type", "_in_status", "_in_next", "_next_day"))
 
 
 def mean_timestamp(df: DataFrame, col: str) -> DataFrame:
@@ -156,14 +191,29 @@ def renewal_history(labelled: DataFrame) -> DataFrame:
 
 
 def renewal_history_point_in_time(labelled: DataFrame) -> DataFrame:
-    """Renewal percentage and count over the customer's strictly earlier contracts."""
-    w = _customer_window().rowsBetween(Window.unboundedPreceding, -1)
-    df = labelled.withColumn("_null_part", null_safe_partition_key("customer_id", ["contract_no"]))
+    """Renewal percentage and count over the customer's strictly earlier contracts.
+
+    Earlier contracts of the same start day come from a window inside the
+    (customer, day) group; earlier days from running totals over a table
+    with one row per (customer, day).
+    """
+    df = _with_day(labelled)
+    before = _day_window().rowsBetween(Window.unboundedPreceding, -1)
+    df = (df.withColumn("_in_sum", F.coalesce(F.sum("label").over(before), F.lit(0)))
+          .withColumn("_in_cnt", F.count("label").over(before)))
+    days = (labelled.filter(F.col("customer_id").isNotNull()).withColumn("_day", _start_day())
+            .groupBy("customer_id", "_day")
+            .agg(F.coalesce(F.sum("label"), F.lit(0)).alias("_s"), F.count("label").alias("_c")))
+    earlier = _per_day_window().rowsBetween(Window.unboundedPreceding, -1)
+    prior = days.select("customer_id", "_day", F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_ps"),
+                        F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_pc"))
+    df = left_join_scatter_nulls(df, prior, ["customer_id", "_day"], ["contract_no"])
     has_customer = F.col("customer_id").isNotNull()
-    return (df.withColumn("renewal_pct", F.when(has_customer, F.avg("label").over(w) * 100))
-            .withColumn("renewal_count",
-                        F.when(has_customer, F.coalesce(F.sum("label").over(w), F.lit(0)).cast("long")))
-            .drop("_null_part"))
+    total = F.col("_ps") + F.col("_in_sum")
+    count = F.col("_pc") + F.col("_in_cnt")
+    return (df.withColumn("renewal_pct", F.when(has_customer & (count > 0), total * 100.0 / count))
+            .withColumn("renewal_count", F.when(has_customer, total.cast("long")))
+            .drop("_day", "_null_part", "_in_sum", "_in_cnt", "_ps", "_pc"))
 
 
 def cutoff_timestamp(cutoff: str):

@@ -69,6 +69,15 @@ def event_statistics(events: DataFrame, ts: str, key: str = "customer_id",
     return months, hot
 
 
+def statistics_from_counts(counts: DataFrame, key: str = "customer_id", count_col: str = "_n",
+                           hot_threshold: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
+    """``(months, hot)`` from an existing per ``(key, _bucket)`` count table of the events."""
+    months = counts.agg(F.min("_bucket").alias("_lo"), F.max("_bucket").alias("_hi"))
+    hot = (counts.filter(F.col(key).isNotNull() & (F.col(count_col) > hot_threshold))
+           .select(key, "_bucket", F.lit(True).alias("_hot")))
+    return months, hot
+
+
 def covering_contracts(events: DataFrame, contracts: DataFrame, ts: str, key: str = "customer_id",
                        keep_unmatched: bool = True, salt_buckets: int = 32,
                        hot_threshold: int = 1_000_000,

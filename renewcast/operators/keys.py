@@ -83,3 +83,21 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str
                                               .otherwise(F.array(F.lit(0)))))
                .drop("_hot"))
     return big_s.join(small_s, keys + ["_salt"], how).drop("_salt")
+
+
+def left_join_scatter_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                            spread_by: Sequence[str], buckets: int = 64) -> DataFrame:
+    """Left equi-join in which left rows with a NULL key are spread over ``buckets`` partitions.
+
+    Such rows can never match; without the spread they would all hash to one
+    partition of the join.
+    """
+    keys = list(keys)
+    any_null = None
+    for k in keys:
+        cond = F.col(k).isNull()
+        any_null = cond if any_null is None else (any_null | cond)
+    left_s = left.withColumn("_salt", F.when(any_null, F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]),
+                                                              F.lit(buckets))).otherwise(F.lit(0)))
+    right_s = right.withColumn("_salt", F.lit(0).cast("long"))
+    return left_s.join(right_s, keys + ["_salt"], "left").drop("_salt")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from renewcast import schemas, vocab
 from renewcast.functions import clock_duration, elapsed_micros, is_sentinel_exit
+from renewcast.operators.intervals import month_index
 from renewcast.operators.keys import salted_join
 from renewcast.session import persist
 
@@ -93,46 +94,66 @@ def clean_visits_stepwise(visits: DataFrame, min_minutes: int = 15) -> DataFrame
     return repair_sentinel_exits(members).select(*CLEAN_VISIT_COLUMNS)
 
 
-def clean_visits(visits: DataFrame, min_minutes: int = 15,
-                 excluded: Sequence[str] = (vocab.STAFF_PLAN,),
-                 salt_buckets: int = 32, hot_threshold: int = 1_000_000) -> DataFrame:
-    """The cleaned gate log: short stays dropped, memberships filled, non-members
-    dropped, missed exits repaired -- with a single shuffle of the visits.
+def kept_visit_statistics(visits: DataFrame, min_minutes: int = 15,
+                          excluded: Sequence[str] = (vocab.STAFF_PLAN,)) -> DataFrame:
+    """Per (customer, entry month) of the visits kept by the short-stay filter.
 
-    Everything the later steps need per customer (last membership, and the
-    stay sums of rows that survive the member filter, split by whether the
-    row's membership was known or is filled from that last value) comes from
-    one partial aggregation.  The visits then join it once, hot customers
-    salted.  Results equal :func:`clean_visits_stepwise`.
+    Holds what the cleaning needs per customer -- the latest known
+    membership (as an ``(entry_ts, membership)`` key), stay sums and counts
+    of rows whose membership is known to pass the member filter and of rows
+    whose membership is missing -- plus the row count.  Rows without a
+    customer form their own group.  One partial aggregation over the visits;
+    the result also gives the month range and hot keys that interval
+    matching needs (:func:`renewcast.operators.intervals.statistics_from_counts`),
+    so the visit log is read once for all of them.
     """
-    kept = filter_short_visits(visits, min_minutes).drop("stay_minutes")
+    kept = filter_short_visits(visits, min_minutes)
     sentinel = is_sentinel_exit("exit_ts")
     usable_stay = F.when(~sentinel & F.col("exit_ts").isNotNull(), _stay_minutes())
     known = is_member("membership", excluded)
     unknown = F.col("membership").isNull()
-
-    per_customer = (kept.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        _last_value("membership", "entry_ts").alias("_last"),
+    return kept.groupBy("customer_id", month_index("entry_ts").alias("_bucket")).agg(
+        F.max(F.when(F.col("membership").isNotNull(), F.struct("entry_ts", "membership"))).alias("_last_key"),
         F.sum(F.when(known, usable_stay)).alias("_k_sum"),
         F.count(F.when(known, usable_stay)).alias("_k_cnt"),
         F.sum(F.when(unknown, usable_stay)).alias("_u_sum"),
         F.count(F.when(unknown, usable_stay)).alias("_u_cnt"),
         F.count(F.when(known, F.lit(1))).alias("_k_rows"),
         F.count(F.when(unknown, F.lit(1))).alias("_u_rows"),
-        F.count(F.lit(1)).alias("_all_rows")))
+        F.count(F.lit(1)).alias("_n"))
+
+
+def clean_visits(visits: DataFrame, min_minutes: int = 15,
+                 excluded: Sequence[str] = (vocab.STAFF_PLAN,),
+                 salt_buckets: int = 32, hot_threshold: int = 1_000_000,
+                 statistics: DataFrame | None = None) -> DataFrame:
+    """The cleaned gate log: short stays dropped, memberships filled, non-members
+    dropped, missed exits repaired -- with a single shuffle of the visits.
+
+    Everything the later steps need per customer (last membership, and the
+    stay sums of rows that survive the member filter, split by whether the
+    row's membership was known or is filled from that last value) comes
+    from the small :func:`kept_visit_statistics` table (pass it in when it
+    is already computed).  The visits then join it once, hot customers
+    salted.  Results equal :func:`clean_visits_stepwise`.
+    """
+    kept = filter_short_visits(visits, min_minutes).drop("stay_minutes")
+    stats = statistics if statistics is not None else kept_visit_statistics(visits, min_minutes, excluded)
+    per_customer = (stats.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max("_last_key").alias("_last_key"),
+        *[F.sum(c).alias(c) for c in ("_k_sum", "_k_cnt", "_u_sum", "_u_cnt", "_k_rows", "_u_rows", "_n")]))
     last_ok = is_member("_last", excluded)
-    stay_sum = F.coalesce(F.col("_k_sum"), F.lit(0.0)) + F.when(last_ok, F.coalesce(F.col("_u_sum"), F.lit(0.0))).otherwise(0.0)
+    stay_sum = (F.coalesce(F.col("_k_sum"), F.lit(0.0))
+                + F.when(last_ok, F.coalesce(F.col("_u_sum"), F.lit(0.0))).otherwise(0.0))
     stay_cnt = F.col("_k_cnt") + F.when(last_ok, F.col("_u_cnt")).otherwise(F.lit(0))
     rows = F.col("_k_rows") + F.when(last_ok, F.col("_u_rows")).otherwise(F.lit(0))
-    # One row per customer, read three times below (join, hot keys, fallback):
-    # keep it rather than aggregating the visit log three times.
-    per_customer = persist(per_customer.select(
-        "customer_id", "_last", "_all_rows",
-        F.when(stay_cnt > 0, stay_sum / stay_cnt).alias("_mean_stay"),
+    # One row per customer, read three times below (join, hot keys, fallback).
+    per_customer = persist(per_customer.withColumn("_last", F.col("_last_key.membership")).select(
+        "customer_id", "_last", "_n", F.when(stay_cnt > 0, stay_sum / stay_cnt).alias("_mean_stay"),
         rows.alias("_rows")))
     fallback = F.broadcast(per_customer.filter(F.col("_mean_stay").isNotNull())
                            .agg((F.sum(F.col("_mean_stay") * F.col("_rows")) / F.sum("_rows")).alias("_fallback")))
-    hot = per_customer.filter(F.col("_all_rows") > hot_threshold).select("customer_id", F.lit(True).alias("_hot"))
+    hot = per_customer.filter(F.col("_n") > hot_threshold).select("customer_id", F.lit(True).alias("_hot"))
 
     joined = salted_join(kept, per_customer.select("customer_id", "_last", "_mean_stay"), ["customer_id"],
                          "left", salt_buckets, hot_threshold, spread_by=_VISIT_SPREAD, hot=hot)

@@ -12,8 +12,8 @@ from renewcast.operators import contracts as C
 from renewcast.operators import pricing as P
 from renewcast.operators import usage as U
 from renewcast.operators import visits as V
-from renewcast.operators.intervals import event_statistics
-from renewcast.session import cut_lineage
+from renewcast.operators.intervals import event_statistics, statistics_from_counts
+from renewcast.session import cut_lineage, persist
 from renewcast.sources import ExportTables
 
 DEFAULT_CUTOFF = "2025-01-01"
@@ -54,14 +54,20 @@ class Snapshot:
         return C.pending_contracts(self.labelled, self.cutoff)
 
     # -- visits and calls ------------------------------------------------
+    @cached_property
+    def kept_visit_statistics(self) -> DataFrame:
+        """Per (customer, month) figures of the kept visits: one read of the gate log serves
+        both the cleaning and the interval matching."""
+        return persist(V.kept_visit_statistics(self.tables.visits))
+
     @cached_property
     def clean_visits(self) -> DataFrame:
-        return V.clean_visits(self.tables.visits, **self.kw)
+        return V.clean_visits(self.tables.visits, statistics=self.kept_visit_statistics, **self.kw)
 
     @cached_property
     def visit_statistics(self):
-        """Month range and hot (customer, month) buckets, from the raw gate log."""
-        return event_statistics(self.tables.visits, "entry_ts", "customer_id", self.kw["hot_threshold"])
+        """Month range and hot (customer, month) buckets of the kept visits."""
+        return statistics_from_counts(self.kept_visit_statistics, "customer_id", "_n", self.kw["hot_threshold"])
 
     @cached_property
     def matched_visits(self) -> DataFrame:

@@ -242,3 +242,19 @@ def test_day_first_dates_are_lenient(spark):
                                     ("b", 1, "p", "new", "x", "", None)], schemas.RECENT_CONTRACTS)
     got = {r.contract_no: (r.start_ts, r.end_ts) for r in BT.parse_recent_dates(recent).collect()}
     assert got == {"a": (None, dt(2025, 3, 1)), "b": (None, None)}
+
+
+def test_successors_within_and_across_start_days(spark):
+    df = contracts_df(spark, [
+        ("x2", 9, "standard", "individual", "renewal", "closed", dt(2020, 1, 1), dt(2020, 6, 1)),
+        ("x1", 9, "standard", "individual", "new", "closed", dt(2020, 1, 1), dt(2020, 6, 1)),
+        ("x3", 9, "standard", "individual", "update", "closed", dt(2020, 3, 1), dt(2020, 9, 1)),
+        ("x4", 9, "standard", "individual", "new", "closed", None, None),
+    ])
+    labelled = C.label_renewals(df)
+    # x1 -> x2 (same day, by number) renewal; x2 -> x3 (next day) update; x3 -> x4 (missing start
+    # sorts last) new; x4 has no successor.
+    assert by_key(labelled, "contract_no", "label") == {"x1": 1, "x2": 1, "x3": 0, "x4": 0}
+    history = C.renewal_history_point_in_time(labelled).collect()
+    got = {r.contract_no: (r.renewal_pct, r.renewal_count) for r in history}
+    assert got == {"x1": (None, 0), "x2": (100.0, 1), "x3": (100.0, 2), "x4": (pytest.approx(200 / 3), 2)}
