@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from renewcast.functions import entitled_days as entitled_days_expr
 from renewcast.functions import household_root as household_root_expr
