@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from renewcast.session import cut_lineage
+
 
 def _offsets(df: DataFrame, bucket: str, weight: Column, descending: bool) -> DataFrame:
     totals = df.groupBy(bucket).agg(F.sum(weight).alias("_bucket_total"))
@@ -60,3 +62,31 @@ def unit_interval_bucket(c: str, buckets: int = 4096) -> Column:
     """Bucket of a value in [0, 1] (values outside are clamped)."""
     x = F.least(F.greatest(F.col(c), F.lit(0.0)), F.lit(1.0))
     return F.least(F.floor(x * buckets), F.lit(buckets - 1)).cast("int")
+
+
+def range_buckets(df: DataFrame, order: Sequence[Column], partitions: int | None = None,
+                  out: str = "_range") -> DataFrame:
+    """``df`` with ``out`` = the index of its range partition under ``order``.
+
+    Spark's range partitioning samples the sort key, so the partitions are
+    balanced however many rows share a value of the first key: ties are
+    split by the later keys.  The result is checkpointed, so every later read
+    (bucket totals, row numbers) sees the same partitioning.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn(out, F.spark_partition_id())
+    return cut_lineage(ranged)
+
+
+def ordered_row_number(df: DataFrame, order: Sequence[Column], out: str = "position",
+                       total: str | None = None, partitions: int | None = None) -> DataFrame:
+    """1-based position of every row in the global ``order`` (which must break all ties)."""
+    ranged = range_buckets(df, order, partitions)
+    return global_row_number(ranged, "_range", order, out, total=total).drop("_range")
+
+
+def ordered_cumulative_sum(df: DataFrame, order: Sequence[Column], cols: Sequence[str],
+                           partitions: int | None = None) -> DataFrame:
+    """Running sums (``cum_<col>``) and totals (``total_<col>``) in the global ``order``."""
+    ranged = range_buckets(df, order, partitions)
+    return global_cumulative_sum(ranged, "_range", order, cols).drop("_range")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewcast.functions import classify, sigmoid
-from renewcast.operators.ordering import global_row_number, unit_interval_bucket
+from renewcast.operators.ordering import ordered_row_number
 
 INTERCEPT = "intercept"
 # A scorecard is a fitted table with one row per feature level; refuse to pull
@@ -85,11 +85,13 @@ def classify_thresholds(scored: DataFrame, thresholds: Sequence[float] = (0.3, 0
     return out
 
 
-def rank_by_probability(scored: DataFrame, buckets: int = 4096) -> DataFrame:
-    """``rank`` 1..n by falling probability, ties by contract number, without a one-task sort."""
-    bucketed = scored.withColumn("_pb", F.lit(buckets - 1) - unit_interval_bucket("probability", buckets))
-    return global_row_number(bucketed, "_pb", [F.col("probability").desc(), F.col("contract_no")],
-                             "rank").drop("_pb")
+def rank_by_probability(scored: DataFrame) -> DataFrame:
+    """``rank`` 1..n by falling probability, ties by contract number, without a one-task sort.
+
+    Range partitions on (probability, contract number) keep many contracts
+    with the same probability from landing in one task.
+    """
+    return ordered_row_number(scored, [F.col("probability").desc(), F.col("contract_no")], "rank")
 
 
 def call_lists(scored: DataFrame, renewers: str = "renewers", churners: str = "churners") -> DataFrame:

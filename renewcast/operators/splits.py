@@ -7,22 +7,22 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from renewcast.operators.ordering import global_row_number
+from renewcast.operators.ordering import global_row_number, ordered_row_number
 
 
 def chronological_split(df: DataFrame, ratio: float = 0.8, order: str = "start_ts",
                         tie_break: str = "contract_no") -> DataFrame:
     """The first ``floor(n x ratio)`` rows by ``(order, tie_break)`` are ``train``, the rest ``test``.
 
-    Rows are bucketed by calendar day of ``order``; rows with a NULL ``order``
-    are left out.
+    Positions come from range partitions of the sort key (balanced even when
+    one day holds many contracts); rows with a NULL ``order`` are left out.
     """
     frac = Fraction(ratio).limit_denominator(1_000_000)
-    rows = df.filter(F.col(order).isNotNull()).withColumn("_day", F.to_date(order))
-    ranked = global_row_number(rows, "_day", [F.col(order), F.col(tie_break)], "_pos", total="_n")
+    rows = df.filter(F.col(order).isNotNull())
+    ranked = ordered_row_number(rows, [F.col(order), F.col(tie_break)], "_pos", total="_n")
     train_rows = F.floor(F.col("_n") * frac.numerator / frac.denominator)
     return (ranked.withColumn("split", F.when(F.col("_pos") <= train_rows, "train").otherwise("test"))
-            .drop("_day", "_pos", "_n"))
+            .drop("_pos", "_n"))
 
 
 # Leading hash bits that form the ordering buckets: 4096 buckets per class.
