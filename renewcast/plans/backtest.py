@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from renewcast.operators import backtest as BT
 from renewcast.plans.context import DEFAULT_CUTOFF, Snapshot
-from renewcast.plans.scoring import scored_pending
+from renewcast.plans.scoring import SCORED_CTE, scored_pending
 from renewcast.plans.sql_common import WHITE_SPACE
 from renewcast.sources import ExportTables
 from renewcast.sources.sinks import publish
@@ -78,3 +78,48 @@ SELECT coalesce(r.contract_no, m.contract_no) AS contract_no,
        CASE WHEN r.contract_no IS NOT NULL THEN r.end_ts ELSE m.end_ts END AS end_ts,
        CASE WHEN r.contract_no IS NOT NULL THEN 'recent' ELSE 'main' END AS origin
 FROM contracts m FULL OUTER JOIN r ON m.contract_no = r.contract_no"""
+
+_LATEST_LATER = f"""
+parsed AS (SELECT contract_no, customer_id, contract_type,
+                  CAST({_day_first('end_date')} AS TIMESTAMP) AS end_ts FROM recent_contracts),
+latest AS (
+  SELECT customer_id, arg_max(contract_no, (end_ts IS NOT NULL, end_ts, contract_no)) AS contract_no,
+         arg_max(contract_type, (end_ts IS NOT NULL, end_ts, contract_no)) AS contract_type,
+         arg_max(end_ts, (end_ts IS NOT NULL, end_ts, contract_no)) AS end_ts
+  FROM parsed WHERE customer_id IS NOT NULL GROUP BY customer_id)"""
+
+LATEST_CONTRACT_PER_CUSTOMER_SQL = f"""
+WITH {_LATEST_LATER}
+SELECT customer_id, contract_no, contract_type, end_ts FROM latest"""
+
+_CONFIRMED = SCORED_CTE + f""",
+pending AS (SELECT * FROM classed WHERE label IS NULL AND end_ts <= TIMESTAMP '2025-01-01 00:00:00'),
+parsed AS (SELECT contract_no, customer_id, contract_type,
+                  CAST({_day_first('end_date')} AS TIMESTAMP) AS end_ts FROM recent_contracts
+           WHERE customer_id IN (SELECT customer_id FROM pending)),
+latest AS (
+  SELECT customer_id, arg_max(contract_type, (end_ts IS NOT NULL, end_ts, contract_no)) AS contract_type,
+         arg_max(end_ts, (end_ts IS NOT NULL, end_ts, contract_no)) AS end_ts
+  FROM parsed WHERE customer_id IS NOT NULL GROUP BY customer_id),
+confirmed AS (SELECT customer_id, end_ts FROM latest
+              WHERE end_ts > TIMESTAMP '2025-01-01 00:00:00' AND lower(contract_type) IN ('renewal', 'update')),
+comparison AS (
+  SELECT p.contract_no, p.customer_id, p.predicted,
+         CAST(p.customer_id IN (SELECT customer_id FROM confirmed) AS INTEGER) AS renewed
+  FROM pending p)"""
+
+CONFIRMED_RENEWALS_SQL = f"""
+WITH {_CONFIRMED}
+SELECT customer_id, end_ts FROM confirmed"""
+
+COMPARE_PREDICTIONS_SQL = f"""
+WITH {_CONFIRMED}
+SELECT contract_no, customer_id, predicted, coalesce(renewed, 0) AS renewed,
+       CAST(predicted = coalesce(renewed, 0) AS INTEGER) AS correct FROM comparison"""
+
+BACKTEST_SUMMARY_SQL = f"""
+WITH {_CONFIRMED}
+SELECT count(*) AS scored, coalesce(sum(coalesce(renewed, 0)), 0) AS renewed,
+       coalesce(sum(CAST(predicted = coalesce(renewed, 0) AS INTEGER)), 0) AS correct,
+       coalesce(sum(CAST(predicted = coalesce(renewed, 0) AS INTEGER)) / nullif(count(*), 0), 0) AS accuracy
+FROM comparison"""

@@ -8,7 +8,8 @@ from renewcast.functions import entitled_days as entitled_days_expr
 from renewcast.functions import household_root as household_root_expr
 from renewcast.operators import contracts as C
 from renewcast.plans.context import DEFAULT_CUTOFF, Snapshot
-from renewcast.plans.sql_common import CLEAN_CONTRACTS_CTE, ENTITLED_DAYS_EXPR, LABELLED_CTE, WHITE_SPACE
+from renewcast.plans.sql_common import (CLEAN_CONTRACTS_CTE, CONTRACT_AGES_CTE, ENTITLED_DAYS_EXPR, LABELLED_CTE,
+                                        WHITE_SPACE)
 from renewcast.sources import ExportTables
 
 
@@ -148,16 +149,16 @@ SELECT contract_no, label,
 FROM known"""
 
 CONTRACT_AGES_SQL = f"""
-WITH non_staff AS (SELECT * FROM contracts WHERE plan IS DISTINCT FROM 'staff'),
-mean_birth AS (SELECT make_timestamp(CAST(round(avg(CAST(epoch_us(birth_ts) AS HUGEINT))) AS BIGINT)) AS mb
-               FROM non_staff),
-{CLEAN_CONTRACTS_CTE},
-aged AS (
-  SELECT c.contract_no, c.member_kind,
-         CAST(floor(floor(date_diff('microsecond', coalesce(c.birth_ts, m.mb), c.sale_ts) / 86400000000.0) / 365)
-              AS BIGINT) AS age
-  FROM clean c CROSS JOIN mean_birth m),
-mean_age AS (SELECT avg(age) AS ma FROM aged)
-SELECT contract_no,
-       CASE WHEN member_kind = 'individual' AND age < 18 THEN CAST(trunc(ma) AS BIGINT) ELSE age END AS age
-FROM aged CROSS JOIN mean_age"""
+WITH {CONTRACT_AGES_CTE}
+SELECT contract_no, age FROM ages"""
+
+MARITAL_STATUS_RULES_SQL = f"""
+WITH {CLEAN_CONTRACTS_CTE},
+latest AS (SELECT customer_id, arg_max_null(marital_status, (registered_ts, marital_status)) AS m
+           FROM customers WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT c.contract_no, c.customer_id,
+       CASE WHEN regexp_matches(c.contract_no, '-[0-9]$') THEN 'single'
+            WHEN c.member_kind = 'primary' THEN 'married'
+            WHEN contains(c.contract_no, '-S') THEN 'married'
+            ELSE coalesce(l.m, 'unspecified') END AS marital_status
+FROM clean c LEFT JOIN latest l ON c.customer_id = l.customer_id"""

@@ -10,8 +10,8 @@ from renewcast.operators import contracts as C
 from renewcast.operators import features as FE
 from renewcast.operators import splits as SP
 from renewcast.plans.context import Snapshot
-from renewcast.plans.sql_common import (BASE_PROFILE_CTE, CLEAN_CONTRACTS_CTE, FEATURE_ORDER, LABELLED_CTE,
-                                        LONG_CLEAN_LEVELS, USAGE_CTE)
+from renewcast.plans.sql_common import (BASE_PROFILE_CTE, CLEAN_CONTRACTS_CTE, CONTRACT_AGES_CTE, FEATURE_ORDER,
+                                        LABELLED_CTE, LONG_CLEAN_LEVELS, USAGE_CTE)
 
 CATS = list(vocab.CATEGORICAL_FEATURES)
 
@@ -206,3 +206,14 @@ s AS (SELECT avg(total_visits) AS mt, stddev_pop(total_visits) AS st, avg(recent
 SELECT contract_no, (total_visits - mt) / CASE WHEN st = 0 THEN 1 ELSE st END AS total_visits_z,
        (recent_visits - mr) / CASE WHEN sr = 0 THEN 1 ELSE sr END AS recent_visits_z
 FROM known CROSS JOIN s"""
+
+QUANTILE_BINS_SQL = f"""
+WITH {CONTRACT_AGES_CTE},
+edges AS (SELECT list_sort(list_distinct(quantile_cont(CAST(age AS DOUBLE),
+                 [0.0, 1.0 / 7, 2.0 / 7, 3.0 / 7, 4.0 / 7, 5.0 / 7, 6.0 / 7, 1.0]))) AS e FROM ages WHERE age IS NOT NULL),
+placed AS (SELECT a.contract_no, a.age, e.e, greatest(len(list_filter(e.e, lambda x: x < a.age)), 1) AS i
+           FROM ages a CROSS JOIN edges e)
+SELECT contract_no, age,
+       CASE WHEN age IS NOT NULL AND len(e) >= 2 AND age >= e[1] AND age <= e[len(e)]
+            THEN '[' || printf('%.2f', e[i]) || '-' || printf('%.2f', e[i + 1]) || ')' END AS age_range
+FROM placed"""

@@ -99,7 +99,7 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) restating the jobs above over the raw exports.
 
-_SCORED = LABELLED_CTE + """,
+SCORED_CTE = LABELLED_CTE + """,
 sc AS (SELECT DISTINCT feature, level, coefficient FROM scorecard),
 icpt AS (SELECT coalesce(max(coefficient), 0) AS b FROM sc WHERE feature = 'intercept'),
 scored AS (
@@ -113,29 +113,29 @@ probs AS (SELECT *, 1 / (1 + exp(-score)) AS probability FROM scored),
 classed AS (SELECT *, CAST(probability >= 0.5 AS INTEGER) AS predicted FROM probs)"""
 
 SCORE_WITH_SCORECARD_SQL = f"""
-WITH {_SCORED}
+WITH {SCORED_CTE}
 SELECT contract_no, customer_id, score, probability, predicted FROM classed
 WHERE label IS NULL AND end_ts <= TIMESTAMP '2025-01-01 00:00:00'"""
 
 CLASSIFY_THRESHOLDS_SQL = f"""
-WITH {_SCORED}
+WITH {SCORED_CTE}
 SELECT contract_no, CAST(probability >= 0.3 AS INTEGER) AS class_0_3, CAST(probability >= 0.5 AS INTEGER) AS class_0_5,
        CAST(probability >= 0.7 AS INTEGER) AS class_0_7
 FROM classed WHERE label IS NULL AND end_ts <= TIMESTAMP '2025-01-01 00:00:00'"""
 
 RANK_BY_PROBABILITY_SQL = f"""
-WITH {_SCORED}
+WITH {SCORED_CTE}
 SELECT contract_no, probability, row_number() OVER (ORDER BY probability DESC, contract_no) AS rank
 FROM classed WHERE label IS NULL AND end_ts <= TIMESTAMP '2025-01-01 00:00:00'"""
 
 CONFUSION_MATRIX_SQL = f"""
-WITH {_SCORED},
+WITH {SCORED_CTE},
 grid AS (SELECT a.label, b.predicted FROM (VALUES (0), (1)) a(label), (VALUES (0), (1)) b(predicted)),
 counts AS (SELECT label, predicted, count(*) AS n FROM classed WHERE label IS NOT NULL GROUP BY ALL)
 SELECT g.label, g.predicted, coalesce(c.n, 0) AS count FROM grid g LEFT JOIN counts c USING (label, predicted)"""
 
 PR_CURVE_SQL = f"""
-WITH {_SCORED},
+WITH {SCORED_CTE},
 known AS (SELECT probability, label FROM classed WHERE label IS NOT NULL),
 thresholds AS (SELECT DISTINCT probability AS threshold FROM known)
 SELECT t.threshold,
@@ -146,7 +146,7 @@ SELECT t.threshold,
 FROM thresholds t"""
 
 AVERAGE_PRECISION_SQL = f"""
-WITH {_SCORED},
+WITH {SCORED_CTE},
 known AS (SELECT probability, label FROM classed WHERE label IS NOT NULL),
 curve AS (
   SELECT probability AS threshold,
@@ -168,7 +168,7 @@ SELECT feature, level, coefficient, (SELECT max(coefficient) FROM sc WHERE featu
 FROM sc WHERE feature <> 'intercept'"""
 
 EXPLAIN_SCORES_SQL = f"""
-WITH {_SCORED},
+WITH {SCORED_CTE},
 pending AS (SELECT * FROM classed WHERE label IS NULL AND end_ts <= TIMESTAMP '2025-01-01 00:00:00'),
 long AS (
   SELECT contract_no, 'plan' AS feature, plan AS level FROM pending
@@ -178,7 +178,7 @@ SELECT l.contract_no, l.feature, l.level, s.coefficient, exp(s.coefficient) AS o
 FROM long l LEFT JOIN sc s ON s.feature = l.feature AND s.level = l.level"""
 
 CLASSIFICATION_REPORT_SQL = f"""
-WITH {_SCORED},
+WITH {SCORED_CTE},
 k AS (SELECT label, predicted FROM classed WHERE label IS NOT NULL),
 c AS (SELECT count(*) FILTER (WHERE label = 0 AND predicted = 0) AS tn,
              count(*) FILTER (WHERE label = 0 AND predicted = 1) AS fp,
@@ -198,7 +198,7 @@ UNION ALL SELECT 'weighted avg', coalesce((p0 * s0 + p1 * s1) / nullif(total, 0)
                  total FROM f"""
 
 BEST_F1_THRESHOLD_SQL = f"""
-WITH {_SCORED},
+WITH {SCORED_CTE},
 known AS (SELECT probability, label FROM classed WHERE label IS NOT NULL),
 curve AS (
   SELECT t.threshold, (SELECT count(*) FROM known WHERE probability >= t.threshold) AS pp,
@@ -212,6 +212,6 @@ SELECT threshold, precision, recall, f1, pp AS predicted_positive FROM f
 ORDER BY f1 DESC, threshold ASC LIMIT 1"""
 
 CALL_LISTS_SQL = f"""
-WITH {_SCORED}
+WITH {SCORED_CTE}
 SELECT customer_id, contract_no, predicted, CASE WHEN predicted = 1 THEN 'renewers' ELSE 'churners' END AS list
 FROM classed WHERE label IS NULL AND end_ts <= TIMESTAMP '2025-01-01 00:00:00'"""

@@ -165,3 +165,18 @@ base AS (
               THEN arg_min(r.level, (round(abs(r.renewal_rate - m.med), 12), -r.n, r.level))
               ELSE arg_min(r.level, (-r.n, r.level)) END AS base_level
   FROM rates r JOIN medians m ON r.feature = m.feature GROUP BY r.feature)"""
+
+CONTRACT_AGES_CTE = """
+non_staff AS (SELECT * FROM contracts WHERE plan IS DISTINCT FROM 'staff'),
+mean_birth AS (SELECT make_timestamp(CAST(round(avg(CAST(epoch_us(birth_ts) AS HUGEINT))) AS BIGINT)) AS mb
+               FROM non_staff),""" + CLEAN_CONTRACTS_CTE + """,
+aged AS (
+  SELECT c.contract_no, c.member_kind,
+         CAST(floor(floor(date_diff('microsecond', coalesce(c.birth_ts, m.mb), c.sale_ts) / 86400000000.0) / 365)
+              AS BIGINT) AS age
+  FROM clean c CROSS JOIN mean_birth m),
+mean_age AS (SELECT avg(age) AS ma FROM aged),
+ages AS (
+  SELECT contract_no,
+         CASE WHEN member_kind = 'individual' AND age < 18 THEN CAST(trunc(ma) AS BIGINT) ELSE age END AS age
+  FROM aged CROSS JOIN mean_age)"""
