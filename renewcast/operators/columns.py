@@ -29,3 +29,15 @@ def find_column(df: DataFrame, fragment: str) -> str:
     if len(hits) != 1:
         raise KeyError(f"{len(hits)} columns contain {fragment!r}: {hits}")
     return hits[0]
+
+
+def conform_columns(df: DataFrame, renames: dict[str, str] | None = None,
+                    drop: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Rename column variants to their canonical names and drop listed columns when present.
+
+    ``renames`` maps each accepted variant to the canonical name; variants not
+    in the table are ignored, as are dropped columns that are absent.
+    """
+    present = {k: v for k, v in (renames or {}).items() if k in df.columns}
+    out = df.withColumnsRenamed(present) if present else df
+    return out.drop(*[c for c in drop if c in out.columns])

@@ -31,8 +31,9 @@ def erroneous_contract_numbers(cancellations: DataFrame,
 
     The reason matches after stripping white space of any kind, case-sensitively.
     """
+    # Deduplicated map-side, so a number cancelled many times is one row per task.
     return (cancellations.filter(strip_unicode("cancel_reason") == F.lit(reason))
-            .select("contract_no"))
+            .select("contract_no").distinct())
 
 
 def drop_erroneous_contracts(contracts: DataFrame, cancellations: DataFrame,
@@ -237,3 +238,17 @@ def latest_per_key(df: DataFrame, key: str = "customer_id", order: str = "end_ts
     rank = F.struct(F.col(order).isNotNull(), F.col(order), F.col(tie_break))
     best = F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("_best")
     return df.filter(F.col(key).isNotNull()).groupBy(key).agg(best).select(key, "_best.*")
+
+
+def dedupe_by_key(df: DataFrame, key: str = "contract_no", order: tuple[str, ...] = ("start_ts",)) -> DataFrame:
+    """Whole-row distinct, then one row per ``key``: the first by ``order`` (NULLs last), then all columns.
+
+    Both steps are aggregations combined map-side, so copies of a row never
+    travel together to one task.
+    """
+    rows = df.distinct()
+    others = [c for c in rows.columns if c != key]
+    rank = F.struct(*[F.col(c).isNull() for c in order], *[F.col(c) for c in order],
+                    *[F.col(c) for c in others])
+    best = F.min_by(F.struct(*[F.col(c) for c in others]), rank).alias("_first")
+    return rows.groupBy(key).agg(best).select(key, "_first.*")

@@ -95,3 +95,11 @@ class ExportTables:
     @cached_property
     def scorecard(self) -> DataFrame:
         return self.load("scorecard")
+
+
+def union_exports(*frames: DataFrame) -> DataFrame:
+    """Stack exports by column name; a column missing from one export is NULL for its rows."""
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

@@ -38,3 +38,17 @@ def test_sanitize_column_names_and_find_key(spark):
     assert find_column(clean, "contract") == "Contract_No_"
     with pytest.raises(ValueError):
         sanitize_column_names(spark.createDataFrame([(1, 2)], "`a b` int, `a-b` int"))
+
+
+def test_conform_union_and_dedupe(spark):
+    from renewcast.operators.columns import conform_columns
+    from renewcast.operators.contracts import dedupe_by_key
+    from renewcast.sources.tables import union_exports
+    a = spark.createDataFrame([("c1", 1, "x")], "`Contract No` string, customer long, junk string")
+    b = spark.createDataFrame([("c1", 1), ("c2", 2)], "contract_no string, customer long")
+    a2 = conform_columns(a, {"Contract No": "contract_no", "Sözleşme No": "contract_no"}, ["junk", "absent"])
+    assert a2.columns == ["contract_no", "customer"]
+    both = union_exports(a2, b, spark.createDataFrame([("c3", "extra")], "contract_no string, note string"))
+    assert both.count() == 4 and "note" in both.columns
+    deduped = dedupe_by_key(both.drop("note"), "contract_no", ("customer",))
+    assert sorted(r.contract_no for r in deduped.collect()) == ["c1", "c2", "c3"]
