@@ -219,3 +219,13 @@ SELECT u.contract_no, u.total_visits, u.recent_visits, u.usage_pct, u.recent_usa
 FROM utilization u LEFT JOIN band b ON u.contract_no = b.contract_no
 LEFT JOIN call_counts k ON u.contract_no = k.contract_no
 WHERE NOT (u.total_visits > 0 AND b.contract_no IS NULL)"""
+
+FILL_MEMBERSHIP_SQL = f"""
+WITH {CLEAN_VISITS_CTE}
+SELECT customer_id, membership, entry_ts, exit_ts, source_file FROM filled"""
+
+FILTER_MEMBER_VISITS_SQL = f"""
+WITH {CLEAN_VISITS_CTE}
+SELECT customer_id, membership, entry_ts, exit_ts, source_file FROM members"""
+
+REPAIR_SENTINEL_EXITS_SQL = CLEAN_VISITS_SQL
