@@ -2,11 +2,12 @@
 
 Files are appended, exactly once, to a raw visit log partitioned by entry
 month (late rows land in their own month whatever file brings them).
-Deduplication and the daily counts read that log: a visit repeated in a
-later file collapses into one row with its earliest file and its number of
-copies, and a day's counts change whenever a late row for it arrives.  No
-watermark drops anything, and no state store has to hold every visit ever
-seen; the log itself is the state.
+Deduplication reads that log: a visit repeated in a later file collapses
+into one row with its earliest file and its number of copies.  A second
+stream over the log keeps daily counts current, recomputing only the days a
+new batch touches, so a late row corrects its day.  No watermark drops
+anything, and no state store has to hold every visit ever seen; the log
+itself is the state.
 """
 
 from __future__ import annotations
@@ -51,3 +52,47 @@ def daily_visits(log: DataFrame) -> DataFrame:
     visits = dedupe_gate_visits(log)
     return (visits.groupBy(F.to_date("entry_ts").alias("visit_date"), "venue")
             .agg(F.count(F.lit(1)).alias("visits"), F.count_distinct("customer_id").alias("visitors")))
+
+
+def start_daily_counts(spark: SparkSession, log_dir: str, counts_dir: str, checkpoint_dir: str,
+                       files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep running daily visit and visitor counts per venue as the visit log grows.
+
+    The log written by :func:`start_gate_log` is read as a stream.  Each
+    micro-batch recomputes, from the whole log but only its affected entry
+    months (partition pruning), the counts of the (day, venue) groups the
+    batch touched, and appends them tagged with the batch id.  A late row
+    therefore corrects its own day.  A batch replayed after a failure
+    appends the same values again, so counts are never added twice;
+    :func:`current_daily_counts` reads the latest version of each group.
+    """
+    log_schema = spark.read.parquet(log_dir).schema
+    reader = spark.readStream.schema(log_schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(log_dir)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.select(F.to_date("entry_ts").alias("visit_date"), "venue", "entry_month").distinct()
+        touched = touched.persist()
+        # One entry per month present in the batch: a bounded list for partition pruning.
+        months = [r.entry_month for r in touched.select("entry_month").distinct().collect()]
+        if not months:
+            touched.unpersist()
+            return
+        counts = (daily_visits(read_gate_log(spark, log_dir, months))
+                  .join(touched.select("visit_date", "venue"), ["visit_date", "venue"], "left_semi")
+                  .withColumn("batch_id", F.lit(batch_id).cast("long")))
+        counts.write.mode("append").parquet(counts_dir)
+        touched.unpersist()
+
+    return (stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True).start())
+
+
+def current_daily_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """The latest counts of every (day, venue) group written by :func:`start_daily_counts`."""
+    versions = spark.read.parquet(counts_dir)
+    latest = F.max_by(F.struct("visits", "visitors"), F.col("batch_id")).alias("_v")
+    return versions.groupBy("visit_date", "venue").agg(latest).select("visit_date", "venue", "_v.visits",
+                                                                         "_v.visitors")
