@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from renewcast import vocab
 from renewcast.functions import entitled_days, household_root, strip_unicode
+from renewcast.operators.keys import salted_join
+from renewcast.session import persist
 
 MONTH_COLUMNS = [f"m{m:02d}" for m in range(1, 13)]
 # A data row's year: one to four digits once white space is stripped.  The
@@ -68,22 +70,27 @@ def unit_price(df: DataFrame, weekday_plans: Sequence[str] = vocab.WEEKDAY_PLANS
 
 
 def household_price_split(df: DataFrame, primary: str = vocab.KIND_PRIMARY,
-                          price: str = "unit_price") -> DataFrame:
+                          price: str = "unit_price", hot_threshold: int = 1_000_000,
+                          salt_buckets: int = 32) -> DataFrame:
     """Share the first primary member's price evenly across the household.
 
     A household is every contract with the same root number.  With a primary
     member each contract gets ``primary price / household size`` (NULL if
     that price is NULL); without one, prices stay.  Household figures are
-    pre-aggregated and joined back.
+    pre-aggregated and joined back; households larger than ``hot_threshold``
+    (known from that same aggregate) are salted in the join.
     """
     rooted = df.withColumn("household_root", household_root("contract_no"))
     is_primary = F.col("member_kind") == primary
     order = F.struct(F.col("start_ts").isNull(), F.col("start_ts"), F.col("contract_no"))
-    per_household = (rooted.groupBy("household_root").agg(
+    per_household = persist(rooted.groupBy("household_root").agg(
         F.count(F.lit(1)).alias("household_size"),
         F.coalesce(F.bool_or(is_primary), F.lit(False)).alias("_has_primary"),
         F.min_by(F.col(price), F.when(is_primary, order)).alias("_primary_price")))
-    return (rooted.join(per_household, "household_root", "left")
+    hot = (per_household.filter(F.col("household_size") > hot_threshold)
+           .select("household_root", F.lit(True).alias("_hot")))
+    return (salted_join(rooted, per_household, ["household_root"], "left", salt_buckets, hot_threshold,
+                        spread_by=["contract_no"], hot=hot)
             .withColumn("household_price",
                         F.when(F.col("_has_primary"), F.col("_primary_price") / F.col("household_size"))
                         .otherwise(F.col(price)))

@@ -258,3 +258,19 @@ def test_successors_within_and_across_start_days(spark):
     history = C.renewal_history_point_in_time(labelled).collect()
     got = {r.contract_no: (r.renewal_pct, r.renewal_count) for r in history}
     assert got == {"x1": (None, 0), "x2": (100.0, 1), "x3": (100.0, 2), "x4": (pytest.approx(200 / 3), 2)}
+
+
+def test_hot_households_and_customers_are_salted_without_changing_results(spark):
+    rows = [(f"7-{i}" if i else "7", "primary" if i == 0 else "dependant", dt(2020, 1, 1), 90.0) for i in range(40)]
+    rows += [("8", "primary", dt(2020, 1, 1), 10.0)]
+    df = spark.createDataFrame(rows, "contract_no string, member_kind string, start_ts timestamp_ntz, "
+                                     "unit_price double")
+    plain = by_key(P.household_price_split(df), "contract_no", "household_price")
+    salted = by_key(P.household_price_split(df, hot_threshold=5, salt_buckets=4), "contract_no", "household_price")
+    assert plain == salted and plain["7-3"] == 90.0 / 40 and plain["8"] == 10.0
+    labelled = spark.createDataFrame([(f"c{i}", 1 if i % 4 else None, i % 2) for i in range(30)]
+                                     + [("n1", None, 1)], "contract_no string, customer_id long, label int")
+    a = sorted(map(tuple, C.renewal_history(labelled).select("contract_no", "renewal_pct", "renewal_count").collect()))
+    b = sorted(map(tuple, C.renewal_history(labelled, hot_threshold=3, salt_buckets=4)
+                   .select("contract_no", "renewal_pct", "renewal_count").collect()))
+    assert a == b
