@@ -171,3 +171,9 @@ def parse_day_first_date(c) -> Column:
 
     return F.when(c.rlike(_DAY_FIRST), F.try_make_timestamp_ntz(
         part(3), part(2), part(1), F.lit(0), F.lit(0), F.lit(0)))
+
+
+def parse_timestamp(c, formats: Sequence[str]) -> Column:
+    """Zone-less timestamp from text in the first of ``formats`` that parses; NULL when none does."""
+    parsed = [F.try_to_timestamp(_col(c), F.lit(f)) for f in formats]
+    return F.coalesce(*parsed).cast("timestamp_ntz")

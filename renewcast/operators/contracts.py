@@ -256,3 +256,21 @@ def dedupe_by_key(df: DataFrame, key: str = "contract_no", order: tuple[str, ...
                     *[F.col(c) for c in others])
     best = F.min_by(F.struct(*[F.col(c) for c in others]), rank).alias("_first")
     return rows.groupBy(key).agg(best).select(key, "_first.*")
+
+
+def enrich_contracts(contracts: DataFrame, customers: DataFrame, key: str = "customer_id",
+                     order: str = "registered_ts") -> DataFrame:
+    """Contracts with their customer's columns (left join on ``key``).
+
+    Customers are first reduced to one row per key (the most recent record
+    by ``order``), so a customer listed twice cannot duplicate contracts,
+    and a NULL key matches nothing.  Where both tables have a column, the
+    contract's value is kept.
+    """
+    extra = [c for c in customers.columns if c != key and c not in contracts.columns]
+    if not extra:
+        return contracts
+    latest = (customers.filter(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.max_by(F.struct(*[F.col(c) for c in extra]), F.col(order)).alias("_c"))
+              .select(key, "_c.*"))
+    return contracts.join(latest, key, "left")

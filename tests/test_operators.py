@@ -274,3 +274,21 @@ def test_hot_households_and_customers_are_salted_without_changing_results(spark)
     b = sorted(map(tuple, C.renewal_history(labelled, hot_threshold=3, salt_buckets=4)
                    .select("contract_no", "renewal_pct", "renewal_count").collect()))
     assert a == b
+
+
+def test_enrich_contracts_keeps_the_contract_value_and_one_row_per_contract(spark):
+    df = contracts_df(spark, [("a", 1, "s", "i", "new", "closed", None, None),
+                              ("b", None, "s", "i", "new", "closed", None, None)])
+    customers = spark.createDataFrame([(1, "single", dt(1990, 1, 1), "web", dt(2020, 1, 1), "X"),
+                                       (1, "married", dt(1990, 1, 1), "web", dt(2021, 1, 1), "Y")],
+                                      schemas.CUSTOMERS)
+    out = C.enrich_contracts(df, customers).collect()
+    got = {r.contract_no: (r.marital_status, r.city, r.birth_ts) for r in out}
+    assert got == {"a": ("married", "Y", None), "b": (None, None, None)}
+
+
+def test_parse_timestamp_tries_formats_in_order(spark):
+    from renewcast.functions import parse_timestamp
+    df = spark.createDataFrame([("2024-03-05 10:00:00",), ("05.03.2024",), ("nonsense",), (None,)], "s string")
+    got = [r.t for r in df.select(parse_timestamp("s", ["yyyy-MM-dd HH:mm:ss", "dd.MM.yyyy"]).alias("t")).collect()]
+    assert got == [dt(2024, 3, 5, 10), dt(2024, 3, 5), None, None]
