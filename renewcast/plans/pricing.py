@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from renewcast.operators import pricing as P
 from renewcast.plans.context import Snapshot
+from renewcast.plans.contracts import LABEL_RENEWALS_SQL
 from renewcast.plans.sql_common import CLEAN_CONTRACTS_CTE, ENTITLED_DAYS_EXPR, WHITE_SPACE
 from renewcast.sources import ExportTables
 
@@ -91,3 +93,34 @@ households AS (
 SELECT r.contract_no, r.household_root, h.household_size,
        CASE WHEN h.has_primary THEN h.primary_price / h.household_size ELSE r.unit_price END AS household_price
 FROM rooted r JOIN households h ON r.household_root = h.household_root"""
+
+
+def household_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per household: size, whether a primary member is present, the shared daily price, how many
+    of its contracts are labelled and their renewal rate."""
+    s = Snapshot(spark, data_dir)
+    shared = P.household_price_split(s.priced.join(s.labelled.select("contract_no", "label"), "contract_no"))
+    return shared.groupBy("household_root").agg(
+        F.first("household_size").alias("household_size"),
+        F.coalesce(F.bool_or(F.col("member_kind") == "primary"), F.lit(False)).alias("has_primary"),
+        F.max("household_price").alias("household_price"),
+        F.count("label").alias("labelled"),
+        F.avg("label").alias("renewal_rate"))
+
+
+HOUSEHOLD_SUMMARY_SQL = f"""
+WITH {ADJUSTED_CTE},
+rooted AS (SELECT *, split_part(contract_no, '-', 1) AS household_root FROM priced),
+households AS (
+  SELECT household_root, count(*) AS household_size,
+         bool_or(coalesce(member_kind = 'primary', false)) AS has_primary,
+         arg_min(unit_price, (start_ts IS NULL, start_ts, contract_no))
+           FILTER (WHERE member_kind = 'primary') AS primary_price
+  FROM rooted GROUP BY household_root),
+labels AS (SELECT * FROM ({LABEL_RENEWALS_SQL}))
+SELECT h.household_root, h.household_size, h.has_primary,
+       max(CASE WHEN h.has_primary THEN h.primary_price / h.household_size ELSE r.unit_price END) AS household_price,
+       count(l.label) AS labelled, avg(l.label) AS renewal_rate
+FROM rooted r JOIN households h ON r.household_root = h.household_root
+LEFT JOIN labels l ON l.contract_no = r.contract_no
+GROUP BY h.household_root, h.household_size, h.has_primary"""
