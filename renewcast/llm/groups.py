@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from renewcast.session import cut_lineage
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], limit: int | None = None) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """From batches sorted by ``keys``, tables that end where a group ends, and the groups' bounds.
 
-    Bounds are row numbers: group i is rows bounds[i] to bounds[i + 1].
+    Bounds are row numbers: group i is rows bounds[i] to bounds[i + 1].  With a ``limit``, a
+    group of more rows may come in several tables; each part then has more rows than it.
     """
     def bounds(table: pa.Table) -> np.ndarray:
         new = np.ones(len(table), bool)
@@ -24,17 +25,24 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         return np.append(np.flatnonzero(new), len(table))
 
     held: list[pa.RecordBatch] = []
+    rows = 0
     for batch in batches:
         if not len(batch):
             continue
         if held and all(batch[k][-1].as_py() == held[-1][k][-1].as_py() for k in keys):
             held.append(batch)  # one group goes on through the whole batch
+            rows += len(batch)
+            if limit and rows > 3 * limit:  # the last part keeps enough rows to be known as one
+                table = pa.Table.from_batches(held)
+                yield table[:-limit - 1], np.array([0, rows - limit - 1])
+                held, rows = table[-limit - 1:].combine_chunks().to_batches(), limit + 1
             continue
         table = pa.Table.from_batches([*held, batch])
         cuts = bounds(table)
         if len(cuts) > 2:
             yield table[:cuts[-2]], cuts[:-1]
         held = table[cuts[-2]:].combine_chunks().to_batches()
+        rows = sum(map(len, held))
     if held:
         table = pa.Table.from_batches(held)
         yield table, bounds(table)
