@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "renewcast",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -65,10 +67,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and return a DataFrame with short lineage.
 
     Reliable checkpoints survive executor loss, unlike cached blocks; they
-    are written to the shared checkpoint folder.
+    are written to the shared checkpoint folder.  The shuffle files that the
+    checkpoint was made from are deleted as soon as it stands, so a long job
+    holds those of one step at a time.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # a plan takes the setting over when it is made
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def persist(df: DataFrame) -> DataFrame:
