@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _UNSAFE = re.compile(r"[^0-9A-Za-z_]")
 
@@ -31,6 +32,14 @@ def find_column(df: DataFrame, fragment: str) -> str:
     return hits[0]
 
 
+def merge_variants(df: DataFrame, variants: dict[str, str]) -> DataFrame:
+    """Fold each accepted variant of a column into the canonical one, where that is NULL."""
+    out = df
+    for variant, name in variants.items():
+        out = out.withColumn(name, F.coalesce(name, variant)).drop(variant)
+    return out
+
+
 def conform_columns(df: DataFrame, renames: dict[str, str] | None = None,
                     drop: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Rename column variants to their canonical names and drop listed columns when present.

@@ -263,14 +263,15 @@ def enrich_contracts(contracts: DataFrame, customers: DataFrame, key: str = "cus
     """Contracts with their customer's columns (left join on ``key``).
 
     Customers are first reduced to one row per key (the most recent record
-    by ``order``), so a customer listed twice cannot duplicate contracts,
+    by ``order``, ties by the smaller values), so a customer listed twice cannot duplicate contracts,
     and a NULL key matches nothing.  Where both tables have a column, the
     contract's value is kept.
     """
     extra = [c for c in customers.columns if c != key and c not in contracts.columns]
     if not extra:
         return contracts
+    age = -F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("2000-01-01")), F.col(order))
+    rank = F.struct(F.col(order).isNull(), age, *[x for c in extra for x in (F.col(c).isNull(), F.col(c))])
     latest = (customers.filter(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.max_by(F.struct(*[F.col(c) for c in extra]), F.col(order)).alias("_c"))
-              .select(key, "_c.*"))
-    return contracts.join(latest, key, "left")
+              .agg(F.min_by(F.struct(*[F.col(c) for c in extra]), rank).alias("_c")).select(key, "_c.*"))
+    return left_join_scatter_nulls(contracts, latest, [key], spread_by=["contract_no"])

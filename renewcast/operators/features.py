@@ -3,8 +3,8 @@
 Every statistic is computed from one ``unpivot`` of the categorical columns
 (a single pass over the rows instead of one pass per column).  Fitting
 yields small tables -- one row per feature level -- and applying them to
-rows is a projection (map literal) or a broadcast join; a size check guards
-each table before it is inlined.
+rows is a join per column, which Spark broadcasts while the table is small.
+Only the model design, one vector slot per level, is read by the driver.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from renewcast import vocab
+from renewcast.session import cut_lineage
 
-# Fitted per-level tables larger than this are not inlined into expressions.
+# A model design has one vector slot per level; larger ones are refused.
 MAX_LEVELS = 100_000
 
 
@@ -84,17 +85,13 @@ def collect_small(table: DataFrame, max_rows: int = MAX_LEVELS) -> list:
 
 def apply_level_map(df: DataFrame, mapping: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace levels of ``cols`` through a ``(feature, level, mapped)`` table; unknown levels stay."""
-    per_feature: dict[str, dict[str, str]] = {}
-    for r in collect_small(mapping):
-        per_feature.setdefault(r["feature"], {})[r["level"]] = r["mapped"]
+    changed = cut_lineage(mapping.filter(F.col("level") != F.col("mapped")))
     out = df
     for c in cols:
-        m = per_feature.get(c, {})
-        changed = {k: v for k, v in m.items() if k != v}
-        if not changed:
-            continue
-        lit_map = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in sorted(changed.items())))
-        out = out.withColumn(c, F.coalesce(F.try_element_at(lit_map, F.col(c).cast("string")), F.col(c)))
+        own = (changed.filter(F.col("feature") == c)
+               .select(F.col("level").alias("_level"), F.col("mapped").alias("_mapped")))
+        out = (out.join(own, F.col(c).cast("string") == F.col("_level"), "left")
+               .withColumn(c, F.coalesce("_mapped", F.col(c))).drop("_level", "_mapped"))
     return out
 
 
@@ -149,7 +146,7 @@ def encode_rows(df: DataFrame, layout: DataFrame, cols: Sequence[str] = vocab.CA
                 key: str = "contract_no") -> DataFrame:
     """``(key, feature, name, position)`` for every row and feature whose level is in the layout."""
     long = long_levels(df, cols, [key])
-    return long.join(F.broadcast(layout), ["feature", "level"]).select(key, "feature", "name", "position")
+    return long.join(layout, ["feature", "level"]).select(key, "feature", "name", "position")
 
 
 def indicator_columns(layout_rows: list, prefix: str = "_x") -> list[Column]:

@@ -13,9 +13,8 @@ from renewcast.operators.keys import salted_join
 from renewcast.session import persist
 
 MONTH_COLUMNS = [f"m{m:02d}" for m in range(1, 13)]
-# A data row's year: one to four digits once white space is stripped.  The
-# four-digit cap also bounds the long table at 12 rows per possible year.
-_YEAR = r"^[0-9]{1,4}$"
+# A data row's year: any whole number once white space is stripped.
+_YEAR = r"^[+-]?[0-9]+$"
 
 
 def unpivot_price_index(grid: DataFrame, year_col: str = "year",
@@ -45,13 +44,12 @@ def adjust_for_inflation(contracts: DataFrame, index: DataFrame, amount: str = "
     """``adjusted_amount = amount x latest index / index of the start month``.
 
     Unchanged when the date is missing, the amount is 0, or the start month
-    has no index or an index of 0.  The index has at most 12 rows per year
-    (four-digit years), so it is broadcast; its one-row latest value too.
+    has no index or an index of 0.
     """
     monthly = index.groupBy("year", "month").agg(F.max("index_value").alias("_start_index"))
     latest = latest_index_value(index).select(F.col("index_value").alias("_latest_index"))
     df = (contracts.withColumn("_y", F.year(date)).withColumn("_m", F.month(date))
-          .join(F.broadcast(monthly), (F.col("_y") == F.col("year")) & (F.col("_m") == F.col("month")), "left")
+          .join(monthly, (F.col("_y") == F.col("year")) & (F.col("_m") == F.col("month")), "left")
           .drop("year", "month", "_y", "_m")
           .crossJoin(F.broadcast(latest)))
     ok = (F.col(date).isNotNull() & (F.col(amount) != 0) & F.col("_start_index").isNotNull()

@@ -3,18 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renewcast.functions import classify, sigmoid
 from renewcast.operators.ordering import ordered_row_number
 
 INTERCEPT = "intercept"
-# A scorecard is a fitted table with one row per feature level; refuse to pull
-# anything larger than this into a scoring expression.
-MAX_SCORECARD_ROWS = 100_000
 
 
 def load_scorecard(scorecard: DataFrame, intercept_feature: str = INTERCEPT) -> DataFrame:
@@ -27,53 +23,23 @@ def load_scorecard(scorecard: DataFrame, intercept_feature: str = INTERCEPT) ->
             .select("feature", "level", "coefficient", "intercept"))
 
 
-def checked_scorecard(scorecard: DataFrame, max_rows: int = MAX_SCORECARD_ROWS) -> DataFrame:
-    """The scorecard's distinct rows, after checking it is small enough to inline or broadcast."""
-    rows = scorecard.dropDuplicates(["feature", "level"])
-    n = rows.count()
-    if n > max_rows:
-        raise ValueError(f"scorecard has {n} rows; more than {max_rows} is not a scorecard")
-    return rows
-
-
-def scorecard_terms(scorecard: DataFrame, intercept_feature: str = INTERCEPT,
-                    max_rows: int = MAX_SCORECARD_ROWS) -> tuple[float, dict[str, dict[str, float]]]:
-    """The intercept and ``{feature: {level: coefficient}}`` of a fitted scorecard.
-
-    A scorecard is a small fitted table (one row per level), so it is
-    collected once and inlined as map literals; its size is checked first.
-    """
-    rows = checked_scorecard(scorecard, max_rows)
-    intercept = 0.0
-    terms: dict[str, dict[str, float]] = {}
-    for r in rows.collect():
-        if r["feature"] == intercept_feature:
-            intercept = float(r["coefficient"])
-        elif r["level"] is not None:
-            terms.setdefault(r["feature"], {})[r["level"]] = float(r["coefficient"])
-    return intercept, terms
-
-
-def _lookup(terms: dict[str, float], c: Column) -> Column:
-    if not terms:
-        return F.lit(0.0)
-    m = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in sorted(terms.items())))
-    return F.coalesce(F.try_element_at(m, c), F.lit(0.0))
-
-
 def score_with_scorecard(df: DataFrame, scorecard: DataFrame, features: Sequence[str],
                          threshold: float = 0.5) -> DataFrame:
     """``score = intercept + sum of matching level coefficients``; then probability and class.
 
-    Levels match exactly; no match or NULL adds 0.  Scoring is a projection:
-    no join, no shuffle.
+    Levels match exactly; no match or NULL adds 0.  Each feature joins its own
+    rows of the scorecard, which Spark broadcasts while they are few.
     """
-    intercept, terms = scorecard_terms(scorecard)
-    score = F.lit(intercept)
+    rows = scorecard.dropDuplicates(["feature", "level"])
+    intercept = (rows.filter(F.col("feature") == INTERCEPT)
+                 .agg(F.coalesce(F.max("coefficient"), F.lit(0.0)).alias("score")))
+    out = df.crossJoin(F.broadcast(intercept))
     for f in features:
-        score = score + _lookup(terms.get(f, {}), F.col(f))
-    return (df.withColumn("score", score)
-            .withColumn("probability", sigmoid("score"))
+        own = (rows.filter((F.col("feature") == f) & F.col("level").isNotNull())
+               .select(F.col("level").alias("_level"), F.col("coefficient").alias("_term")))
+        out = (out.join(own, F.col(f).cast("string") == F.col("_level"), "left")
+               .withColumn("score", F.col("score") + F.coalesce("_term", F.lit(0.0))).drop("_level", "_term"))
+    return (out.withColumn("probability", sigmoid("score"))
             .withColumn("predicted", classify("probability", threshold)))
 
 
@@ -110,12 +76,11 @@ def explain_scores(scored: DataFrame, scorecard: DataFrame, features: Sequence[s
     """One row per scored contract and feature: its level, coefficient and odds ratio.
 
     Joined on feature *and* level, so a level name shared by two features
-    cannot pick the wrong coefficient.  The scorecard is size-checked and
-    broadcast.
+    cannot pick the wrong coefficient.
     """
     stacked = ", ".join(f"'{f}', cast(`{f}` as string)" for f in features)
     long = scored.select("contract_no", F.expr(f"stack({len(features)}, {stacked}) as (feature, level)"))
-    coefs = (checked_scorecard(scorecard).filter(F.col("feature") != intercept_feature)
+    coefs = (scorecard.dropDuplicates(["feature", "level"]).filter(F.col("feature") != intercept_feature)
              .select("feature", "level", "coefficient"))
-    return (long.join(F.broadcast(coefs), ["feature", "level"], "left")
+    return (long.join(coefs, ["feature", "level"], "left")
             .select("contract_no", "feature", "level", "coefficient", F.exp("coefficient").alias("odds_ratio")))

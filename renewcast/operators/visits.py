@@ -128,14 +128,14 @@ def clean_visits(visits: DataFrame, min_minutes: int = 15,
                  salt_buckets: int = 32, hot_threshold: int = 1_000_000,
                  statistics: DataFrame | None = None) -> DataFrame:
     """The cleaned gate log: short stays dropped, memberships filled, non-members
-    dropped, missed exits repaired -- with a single shuffle of the visits.
+    dropped, missed exits repaired -- shuffling only the visits to repair.
 
     Everything the later steps need per customer (last membership, and the
     stay sums of rows that survive the member filter, split by whether the
     row's membership was known or is filled from that last value) comes
     from the small :func:`kept_visit_statistics` table (pass it in when it
-    is already computed).  The visits then join it once, hot customers
-    salted.  Results equal :func:`clean_visits_stepwise`.
+    is already computed).  Only visits with a missing membership or a missed
+    exit join it, hot customers salted; the others pass through.  Results equal :func:`clean_visits_stepwise`.
     """
     kept = filter_short_visits(visits, min_minutes).drop("stay_minutes")
     stats = statistics if statistics is not None else kept_visit_statistics(visits, min_minutes, excluded)
@@ -155,14 +155,16 @@ def clean_visits(visits: DataFrame, min_minutes: int = 15,
                            .agg((F.sum(F.col("_mean_stay") * F.col("_rows")) / F.sum("_rows")).alias("_fallback")))
     hot = per_customer.filter(F.col("_n") > hot_threshold).select("customer_id", F.lit(True).alias("_hot"))
 
-    joined = salted_join(kept, per_customer.select("customer_id", "_last", "_mean_stay"), ["customer_id"],
+    broken = F.col("membership").isNull() | F.coalesce(is_sentinel_exit("exit_ts"), F.lit(False))
+    whole = kept.filter(~broken & is_member("membership", excluded)).select(*CLEAN_VISIT_COLUMNS)
+    joined = salted_join(kept.filter(broken), per_customer.select("customer_id", "_last", "_mean_stay"), ["customer_id"],
                          "left", salt_buckets, hot_threshold, spread_by=_VISIT_SPREAD, hot=hot)
     filled = (joined.withColumn("membership", F.coalesce("membership", "_last"))
               .filter(is_member("membership", excluded)))
     repaired = _shift_by_minutes("entry_ts", F.coalesce("_mean_stay", "_fallback"))
     return (filled.crossJoin(fallback)
             .withColumn("exit_ts", F.when(is_sentinel_exit("exit_ts"), repaired).otherwise(F.col("exit_ts")))
-            .select(*CLEAN_VISIT_COLUMNS))
+            .select(*CLEAN_VISIT_COLUMNS).unionByName(whole))
 
 
 def dedupe_gate_visits(visits: DataFrame, identity: Sequence[str] = tuple(schemas.VISIT_IDENTITY)) -> DataFrame:

@@ -3,14 +3,73 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from renewcast import schemas
 from renewcast.functions import entitled_days as entitled_days_expr
 from renewcast.functions import household_root as household_root_expr
 from renewcast.operators import contracts as C
+from renewcast.operators.columns import merge_variants
 from renewcast.plans.context import DEFAULT_CUTOFF, Snapshot
 from renewcast.plans.sql_common import (CLEAN_CONTRACTS_CTE, CONTRACT_AGES_CTE, ENTITLED_DAYS_EXPR, LABELLED_CTE,
                                         WHITE_SPACE)
-from renewcast.sources import ExportTables
+from renewcast.sources import ExportTables, read_folder
+from renewcast.sources.sinks import publish
+
+
+# Headers that exports use for a column, beside its own name.
+HEADER_VARIANTS = {"customer_code": "customer_id"}
+
+
+def join_contract_exports(spark: SparkSession, folder: str, customers: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """A folder of contract exports with differing headers as one clean contract table, written and read back.
+
+    Every row carries the name of its file.  A column that a file lacks is NULL.  A contract
+    that stands in several files, or whose customer is listed twice, has one row.
+    """
+    types = {f.name: f.dataType for f in schemas.CONTRACTS.fields}
+    schema = StructType(schemas.CONTRACTS.fields + [StructField(v, types[c]) for v, c in HEADER_VARIANTS.items()])
+    rows = C.dedupe_by_key(merge_variants(read_folder(spark, folder, schema), HEADER_VARIANTS))
+    clean = C.clean_contracts(rows, cancellations)
+    return publish(C.enrich_contracts(clean, customers).select(
+        *C.CONTRACT_CORE, "birth_ts", "gender", "lead_source", "marital_status", "city", "registered_ts", "source_file"),
+        "contracts")
+
+
+def cohort_retention(spark: SparkSession, data_dir: str, last_month: str = "2024-09-01") -> DataFrame:
+    """Of the customers who joined in a month, the share still under contract in each later month.
+
+    Overlapping contracts count once, and a customer may leave and return.
+    """
+    dated = Snapshot(spark, data_dir).clean_contracts.where("customer_id is not null and start_ts <= end_ts")
+    last = F.lit(last_month).cast("date")
+    month = F.expr("interval 1 month")
+    first, final = (F.trunc(F.to_date(c), "month") for c in ("start_ts", "end_ts"))
+    covered = (dated.select("customer_id", first.alias("first"), F.least(final, last).alias("final")).where("first <= final")
+               .select("customer_id", F.explode(F.sequence("first", "final", month)).alias("month")).distinct())
+    joined = covered.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = joined.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    grid = sizes.select("cohort_month", "cohort_size", F.posexplode(F.sequence("cohort_month", last, month)).alias("months_since", "month"))
+    retained = covered.join(joined, "customer_id").groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("retained"))
+    return (grid.join(retained, ["cohort_month", "month"], "left").fillna(0, ["retained"])
+            .select("cohort_month", "months_since", "cohort_size", "retained",
+                    (F.col("retained") / F.col("cohort_size")).alias("retention_rate")))
+
+
+COHORT_RETENTION_SQL = f"""
+WITH {CLEAN_CONTRACTS_CTE},
+dated AS (SELECT * FROM clean WHERE customer_id IS NOT NULL AND start_ts <= end_ts),
+joined AS (SELECT customer_id, date_trunc('month', min(start_ts)) AS cohort FROM dated GROUP BY ALL),
+months AS (SELECT unnest(generate_series(TIMESTAMP '1900-01-01', TIMESTAMP '2024-09-01', INTERVAL 1 MONTH)) AS month),
+held AS (
+  SELECT j.cohort, m.month, count(DISTINCT d.customer_id) AS retained
+  FROM joined j JOIN dated d USING (customer_id)
+  JOIN months m ON d.start_ts < m.month + INTERVAL 1 MONTH AND d.end_ts >= m.month GROUP BY ALL),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM joined GROUP BY ALL)
+SELECT CAST(s.cohort AS DATE) AS cohort_month, date_diff('month', s.cohort, m.month) AS months_since, cohort_size,
+       coalesce(retained, 0) AS retained, coalesce(retained, 0) / cohort_size AS retention_rate
+FROM sizes s JOIN months m ON m.month >= s.cohort LEFT JOIN held h ON h.cohort = s.cohort AND h.month = m.month"""
 
 
 def exclude_staff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from renewcast.operators import usage as U
@@ -11,7 +11,9 @@ from renewcast.operators.bins import fixed_bins as fixed_bins_op
 from renewcast.plans.context import Snapshot
 from renewcast.plans.sql_common import (CLEAN_CONTRACTS_CTE, CLEAN_VISITS_CTE, FIRST_MATCH_CTE, LABELLED_CTE,
                                         PROFILE_CTE, RECENT_BAND_EXPR, SHORT_VISITS_CTE, USAGE_CTE)
+from renewcast.session import persist
 from renewcast.sources import ExportTables
+from renewcast.sources.sinks import publish
 
 _CLEAN = V.CLEAN_VISIT_COLUMNS
 
@@ -42,8 +44,27 @@ def repair_sentinel_exits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned gate log (single-shuffle form of the four steps)."""
-    return Snapshot(spark, data_dir).clean_visits
+    """The cleaned gate log, written and read back."""
+    return publish(Snapshot(spark, data_dir).clean_visits, "clean_visits")
+
+
+def visit_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per customer and month with the share held by the busiest keys, to size salting.
+
+    ``busiest_share`` sums over the different visit counts, of which n rows can have at most
+    sqrt(2n), never over the keys themselves.
+    """
+    visits = ExportTables(spark, data_dir).visits
+    keys = persist(visits.groupBy("customer_id", F.trunc(F.to_date("entry_ts"), "month").alias("month"))
+                   .agg(F.count(F.lit(1)).alias("visits")))
+    held = keys.groupBy("visits").agg(F.sum("visits").alias("_held"))
+    busier = Window.orderBy(F.col("visits").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    everything = Window.orderBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shares = held.select("visits", F.sum("_held").over(everything).alias("_all"),
+                         F.sum("_held").over(busier).alias("_busier"))
+    return keys.join(shares, "visits").select(
+        "customer_id", "month", "visits", (F.col("visits") / F.col("_all")).alias("share"),
+        (F.col("_busier") / F.col("_all")).alias("busiest_share"))
 
 
 def dedupe_gate_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,6 +241,14 @@ FROM utilization u LEFT JOIN band b ON u.contract_no = b.contract_no
 LEFT JOIN call_counts k ON u.contract_no = k.contract_no
 WHERE NOT (u.total_visits > 0 AND b.contract_no IS NULL)"""
 
+VISIT_SKEW_REPORT_SQL = """
+WITH keys AS (
+  SELECT customer_id, CAST(date_trunc('month', entry_ts) AS DATE) AS month, count(*) AS visits
+  FROM visits GROUP BY ALL)
+SELECT *, visits / sum(visits) OVER () AS share,
+       sum(visits) OVER (ORDER BY visits DESC RANGE UNBOUNDED PRECEDING) / sum(visits) OVER () AS busiest_share
+FROM keys"""
+
 FILL_MEMBERSHIP_SQL = f"""
 WITH {CLEAN_VISITS_CTE}
 SELECT customer_id, membership, entry_ts, exit_ts, source_file FROM filled"""

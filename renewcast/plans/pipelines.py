@@ -22,7 +22,7 @@ from renewcast.operators import pricing as P
 from renewcast.operators import scoring as SC
 from renewcast.operators import splits as SP
 from renewcast.plans.context import DEFAULT_CUTOFF, Snapshot
-from renewcast.session import cut_lineage, persist
+from renewcast.session import checkpoint_root, cut_lineage, persist
 from renewcast.sources import ExportTables
 from renewcast.sources.sinks import new_run_folder, publish, write_table
 
@@ -118,10 +118,19 @@ def retrain(spark: SparkSession, table: DataFrame, features: DataFrame, cutoff:
     return {"base_profile": base, "coefficients": coefficients, "metrics": report, "scores": ranked}
 
 
-def retrain_and_score(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Feature build, then the logistic scorecard retrained and the ranked score list of pending contracts."""
-    features = build_features(spark, data_dir)
-    return retrain(spark, model_table(features), features, cutoff)["scores"]
+def retrain_and_score(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF,
+                      output_dir: str | None = None) -> DataFrame:
+    """Feature build, then the logistic scorecard retrained and the ranked score list of pending contracts.
+
+    The base profile, coefficients and holdout metrics are written beside the scores, which
+    are returned as read back.
+    """
+    features = build_features(spark, data_dir, output_dir)
+    result = retrain(spark, model_table(features), features, cutoff)
+    run = new_run_folder(output_dir or f"{checkpoint_root(spark).rstrip('/')}/runs")
+    for name in ("base_profile", "coefficients", "metrics"):
+        write_table(result[name], f"{run}/{name}")
+    return publish_to(result["scores"], f"{run}/scores")
 
 
 def backtest(features: DataFrame, recent: DataFrame, scorecard: DataFrame, cutoff: str = DEFAULT_CUTOFF,
@@ -146,7 +155,6 @@ def full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None,
 
     Returns the ranked call list read back from that folder.
     """
-    from renewcast.session import checkpoint_root
     run = new_run_folder(output_dir or f"{checkpoint_root(spark).rstrip('/')}/runs")
     features = publish_to(features_table(Snapshot(spark, data_dir, reuse=True)), f"{run}/features")
     table = publish_to(model_table(features), f"{run}/model_table")
@@ -166,20 +174,18 @@ def publish_to(df: DataFrame, path: str) -> DataFrame:
 def write_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                   cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Every result table of a run saved side by side; returns ``(table_name, path, rows)``."""
-    from renewcast.session import checkpoint_root
     t = ExportTables(spark, data_dir)
     run = new_run_folder(output_dir or f"{checkpoint_root(spark).rstrip('/')}/runs")
     features = publish_to(features_table(Snapshot(spark, data_dir, reuse=True)), f"{run}/features")
     table = publish_to(model_table(features), f"{run}/model_table")
     result = retrain(spark, table, features, cutoff)
-    comparison = backtest(features, t.recent_contracts, t.scorecard, cutoff)
-    scored = SC.score_with_scorecard(C.pending_contracts(features, cutoff), t.scorecard, SCORED_FEATURES)
+    scores = publish_to(result["scores"], f"{run}/scores")
+    renewed = BT.confirmed_renewals(scores, t.recent_contracts, cutoff)
     outputs = {
-        "base_profile": result["base_profile"], "coefficients": result["coefficients"],
-        "scores": result["scores"], "confirmed_renewals": BT.confirmed_renewals(scored, t.recent_contracts, cutoff),
-        "comparison": comparison,
+        "base_profile": result["base_profile"], "coefficients": result["coefficients"], "metrics": result["metrics"],
+        "confirmed_renewals": renewed, "comparison": BT.compare_predictions(scores, renewed),
     }
-    written = [("features", f"{run}/features"), ("model_table", f"{run}/model_table")]
+    written = [(name, f"{run}/{name}") for name in ("features", "model_table", "scores")]
     for name, df in outputs.items():
         written.append((name, write_table(df, f"{run}/{name}")))
     counts = [(n, p, spark.read.parquet(p).count()) for n, p in written]

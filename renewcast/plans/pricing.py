@@ -96,14 +96,14 @@ FROM rooted r JOIN households h ON r.household_root = h.household_root"""
 
 
 def household_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per household: size, whether a primary member is present, the shared daily price, how many
+    """Per household: size, whether a primary member is present, the shared daily price (NULL without one), how many
     of its contracts are labelled and their renewal rate."""
     s = Snapshot(spark, data_dir)
     shared = P.household_price_split(s.priced.join(s.labelled.select("contract_no", "label"), "contract_no"))
     return shared.groupBy("household_root").agg(
         F.first("household_size").alias("household_size"),
         F.coalesce(F.bool_or(F.col("member_kind") == "primary"), F.lit(False)).alias("has_primary"),
-        F.max("household_price").alias("household_price"),
+        F.max(F.when(F.col("member_kind") == "primary", F.col("household_price"))).alias("household_price"),
         F.count("label").alias("labelled"),
         F.avg("label").alias("renewal_rate"))
 
@@ -119,7 +119,7 @@ households AS (
   FROM rooted GROUP BY household_root),
 labels AS (SELECT * FROM ({LABEL_RENEWALS_SQL}))
 SELECT h.household_root, h.household_size, h.has_primary,
-       max(CASE WHEN h.has_primary THEN h.primary_price / h.household_size ELSE r.unit_price END) AS household_price,
+       max(CASE WHEN h.has_primary THEN h.primary_price / h.household_size END) AS household_price,
        count(l.label) AS labelled, avg(l.label) AS renewal_rate
 FROM rooted r JOIN households h ON r.household_root = h.household_root
 LEFT JOIN labels l ON l.contract_no = r.contract_no

@@ -20,6 +20,7 @@ from renewcast import schemas
 from renewcast.sources.sinks import new_run_folder, write_table
 from renewcast.sources.tables import read_table
 
+NO_AGE_LIMIT = "36500d"
 CONTRACT_EXPORTS = ("contracts", "customers", "cancellations", "recent_contracts")
 
 
@@ -71,10 +72,11 @@ def stream_export_files(spark: SparkSession, source_dir: str, schema: StructType
 
     ``source_dir`` holds one folder per export file named ``<file_column>=<file name>``
     (the layout Spark's partitioned writers produce), so the tag comes from
-    partition discovery.  Unreadable files are skipped.
+    partition discovery.  Unreadable files are skipped.  A file counts as new
+    however old it is: late exports can be far older than those loaded before.
     """
     reader = (spark.readStream.schema(schema).format(fmt)
-              .option("ignoreCorruptFiles", "true"))
+              .option("ignoreCorruptFiles", "true").option("maxFileAge", NO_AGE_LIMIT))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(source_dir)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from renewcast import schemas
 from renewcast.operators.visits import dedupe_gate_visits
-from renewcast.sources.ingest import ingest_files
+from renewcast.sources.ingest import NO_AGE_LIMIT, ingest_files
 
 
 def _with_month(stream: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def start_daily_counts(spark: SparkSession, log_dir: str, counts_dir: str, check
     :func:`current_daily_counts` reads the latest version of each group.
     """
     log_schema = spark.read.parquet(log_dir).schema
-    reader = spark.readStream.schema(log_schema)
+    reader = spark.readStream.schema(log_schema).option("maxFileAge", NO_AGE_LIMIT)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(log_dir)
