@@ -12,10 +12,11 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewcast.llm.corpus import documents, in_chunks, tokenizer_file
@@ -169,22 +170,22 @@ class LanguageModel:
 
 
 def training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """At most ``per_language`` labelled texts of each language, chosen by a hash of doc_id.
+    """About ``per_language`` labelled texts of each language, or all of a rarer one.
 
-    The rank limit is applied inside each task before rows are exchanged, so a language
-    with most of the corpus sends no more rows than any other.
+    A text is taken if the hash of its doc_id falls into its language's share.  Only counts
+    are exchanged, so a language with most of the corpus burdens no single task.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.select("doc_id", "lang").withColumn("rank", F.row_number().over(order))
-              .where(F.col("rank") <= per_language).select("doc_id"))
-    return labelled.join(chosen, "doc_id", "left_semi").select("lang", "text")
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()  # a row for each language of the model
+    shares = chain.from_iterable((F.lit(r.lang), F.lit(per_language / r.n)) for r in counts)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / (1 << 32)
+    return labelled.where(draw < F.element_at(F.create_map(*shares), F.col("lang")) if counts else F.lit(False)).select("lang", "text")
 
 
 def fit(labelled: DataFrame, per_language: int = 1000, iterations: int = 2, smoothing: float = 0.1,
         vocabulary: str | None = None) -> LanguageModel:
     """Learn piece probabilities from rows (doc_id, text, lang).
 
-    ``per_language`` bounds the training texts of a language.  Rows without a language or
+    ``per_language`` is the expected number of training texts of a language with more.  Rows without a language or
     text are left out.  Only the summed piece counts (languages x vocabulary) reach the driver.
     """
     path = vocabulary or tokenizer_file(VOCABULARY)

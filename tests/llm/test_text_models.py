@@ -172,3 +172,11 @@ def test_leaves_take_whole_documents_up_to_their_budget(spark):
     again = mixing.select_epochs(docs.repartition(5)).collect()
     assert sorted(map(str, again)) == sorted(map(str, mix))
     assert mixing.select_epochs(docs.limit(0)).collect() == []
+
+
+def test_training_sample_is_bounded_by_language(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"),
+                                      F.when(F.col("id") < 50, "rare").otherwise("common").alias("lang"))
+    taken = {r.lang: r["count"] for r in langid.training_sample(rows, 500).groupBy("lang").count().collect()}
+    assert taken["rare"] == 50 and 350 < taken["common"] < 650
+    assert langid.training_sample(rows.limit(0), 500).count() == 0
