@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from renewcast.llm.corpus import documents
 from renewcast.session import cut_lineage
 
+PARTS = 1024  # tasks over which the rows of one leaf can spread
 LEVELS = ("domain", "lang", "source")
 # Relative to siblings; a node that is not named weighs 1.
 WEIGHTS = {("prose",): 4.0, ("table",): 1.0, ("prose", "en"): 2.0}
@@ -78,10 +79,11 @@ def select_epochs(docs: DataFrame, levels: Sequence[str] = LEVELS, weights: Mapp
     total = leaves.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0] * share
     budgets = leaf_budgets(leaves, len(levels), F.lit(float(total)), max_epochs, weights).select(
         "path", F.floor(F.col("budget") / F.col("tokens")).cast("int").alias("whole"),
-        (F.col("budget") % F.col("tokens")).alias("rest"))
+        (F.col("budget") % F.col("tokens")).alias("rest"), F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
     # The order is cut into ranges, so that a leaf with most of the corpus is sorted by many tasks.
     order = F.xxhash64(F.lit(seed), "whole", key)
-    placed = rows.join(budgets, "path").withColumn("order", order).withColumn("range", F.shiftright("order", 54))
+    spread = rows.withColumn("part", F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int"))
+    placed = spread.join(budgets, ["path", "part"]).withColumn("order", order).withColumn("range", F.shiftright("order", 54))
     ranges = placed.groupBy("path", "range").agg(F.sum(tokens).alias("held"))
     ranges = ranges.select("path", "range", F.coalesce(F.sum("held").over(
         Window.partitionBy("path").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"))
