@@ -139,14 +139,22 @@ def contract_ages(contracts: DataFrame, cancellations: DataFrame,
     includes them.  Both means are one-row aggregates broadcast to the rows.
     """
     non_staff = exclude_staff(contracts, staff_plan)
-    mean_birth = F.broadcast(mean_timestamp(non_staff, "birth_ts"))
     clean = drop_erroneous_contracts(non_staff, cancellations)
-    aged = (clean.crossJoin(mean_birth)
-            .withColumn("age", age_at("sale_ts", F.coalesce("birth_ts", "_mean_ts")))
-            .drop("_mean_ts"))
-    mean_age = F.broadcast(aged.agg(F.avg("age").alias("_mean_age")))
+    return with_ages(clean, clean, non_staff, individual, adult_age)
+
+
+def with_ages(rows: DataFrame, clean: DataFrame, non_staff: DataFrame, individual: str = vocab.KIND_INDIVIDUAL,
+              adult_age: int = 18) -> DataFrame:
+    """Add ``age`` as :func:`contract_ages` defines it; both means come from narrow scans of the other two tables."""
+    mean_birth = F.broadcast(mean_timestamp(non_staff, "birth_ts"))
+
+    def aged(df: DataFrame) -> DataFrame:
+        return (df.crossJoin(mean_birth).withColumn("age", age_at("sale_ts", F.coalesce("birth_ts", "_mean_ts")))
+                .drop("_mean_ts"))
+
+    mean_age = F.broadcast(aged(clean).agg(F.avg("age").alias("_mean_age")))
     young = (F.col("member_kind") == individual) & (F.col("age") < adult_age)
-    return (aged.crossJoin(mean_age)
+    return (aged(rows).crossJoin(mean_age)
             .withColumn("age", F.when(young, F.col("_mean_age").cast("long")).otherwise(F.col("age")))
             .drop("_mean_age"))
 

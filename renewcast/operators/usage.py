@@ -71,6 +71,22 @@ def _mean_clock(total, count, scale: int = 1):
     return F.when(count > 0, F.format_string("%02d:%02d", hours.cast("int"), minutes.cast("int")))
 
 
+def _profile_sums(first) -> list:
+    """Aggregates behind a contract's visit profile, over the visits for which ``first`` holds."""
+    entry_m = F.when(first, _minute_of_day("entry_ts"))
+    exit_m = F.when(first, _minute_of_day("exit_ts"))
+    minutes = F.when(first, elapsed_micros("entry_ts", "exit_ts") / F.lit(60_000_000.0))
+    return [F.min_by(F.col("membership"), F.when(first, F.struct("entry_ts", "membership"))).alias("membership"),
+            F.sum(entry_m).alias("_se"), F.count(entry_m).alias("_ne"),
+            F.sum(exit_m).alias("_sx"), F.count(exit_m).alias("_nx"),
+            F.sum(entry_m + exit_m).alias("_sm"), F.count(entry_m + exit_m).alias("_nm"),
+            F.avg(minutes).alias("avg_visit_minutes")]
+
+
+def _band_of_midpoint():
+    return time_band(F.when(F.col("_nm") > 0, F.floor(F.col("_sm") / (F.col("_nm") * 120))))
+
+
 def visit_profile(first_matched: DataFrame) -> DataFrame:
     """Per contract: first membership, mean clock times, mean stay and the band of the mean midpoint.
 
@@ -78,22 +94,30 @@ def visit_profile(first_matched: DataFrame) -> DataFrame:
     the midpoint is the mean of entry and exit.  The band comes from the
     integer hour of the mean midpoint.
     """
-    entry_m = _minute_of_day("entry_ts")
-    exit_m = _minute_of_day("exit_ts")
-    minutes = elapsed_micros("entry_ts", "exit_ts") / F.lit(60_000_000.0)
-    prof = (first_matched.groupBy("contract_no").agg(
-        F.min_by(F.col("membership"), F.struct(F.col("entry_ts"), F.col("membership"))).alias("membership"),
-        F.sum(entry_m).alias("_se"), F.count(entry_m).alias("_ne"),
-        F.sum(exit_m).alias("_sx"), F.count(exit_m).alias("_nx"),
-        F.sum(entry_m + exit_m).alias("_sm"), F.count(entry_m + exit_m).alias("_nm"),
-        F.avg(minutes).alias("avg_visit_minutes")))
-    mid_hour = F.when(F.col("_nm") > 0, F.floor(F.col("_sm") / (F.col("_nm") * 120)))
-    return prof.select(
+    return first_matched.groupBy("contract_no").agg(*_profile_sums(F.lit(True))).select(
         "contract_no", "membership",
         _mean_clock(F.col("_se"), F.col("_ne")).alias("avg_entry_time"),
         _mean_clock(F.col("_sx"), F.col("_nx")).alias("avg_exit_time"),
         _mean_clock(F.col("_sm"), F.col("_nm"), 2).alias("avg_midpoint_time"), "avg_visit_minutes",
-        time_band(mid_hour).alias("time_band"))
+        _band_of_midpoint().alias("time_band"))
+
+
+def visit_facts(contracts: DataFrame, matched: DataFrame, recent_days: int = 30) -> DataFrame:
+    """Usage counts, stay and time band per contract, from one aggregation of the matched visits.
+
+    A visit counts for every contract covering it, but only the first of them has it in its
+    profile; ``profiled_visits`` counts those.  Contracts without visits get counts of 0.
+    """
+    pairs = matched.select("entry_ts", "exit_ts", "membership", F.posexplode("_covering").alias("_place", "_c"))
+    recent = F.col("entry_ts") >= F.timestamp_add("DAY", F.lit(-recent_days), F.col("_c.end_ts"))
+    first = F.col("_place") == 0
+    counts = ("total_visits", "recent_visits", "profiled_visits")
+    facts = (pairs.groupBy(F.col("_c.contract_no").alias("contract_no"))
+             .agg(F.count(F.lit(1)).alias("total_visits"), F.count_if(recent).alias("recent_visits"),
+                  F.count_if(first).alias("profiled_visits"), *_profile_sums(first))
+             .select("contract_no", *counts, "avg_visit_minutes",
+                     F.when(F.col("profiled_visits") > 0, _band_of_midpoint()).alias("time_band")))
+    return contracts.join(facts, "contract_no", "left").fillna(0, list(counts))
 
 
 def assign_calls(calls: DataFrame, contracts: DataFrame, **kw) -> DataFrame:
@@ -112,16 +136,14 @@ def call_counts(contracts: DataFrame, assigned_calls: DataFrame) -> DataFrame:
             .withColumn("call_count", F.coalesce("call_count", F.lit(0)).cast("long")))
 
 
-def contract_activity(usage: DataFrame, profile: DataFrame, calls: DataFrame,
-                      keep_shadowed: bool = False) -> DataFrame:
+def contract_activity(facts: DataFrame, calls: DataFrame, keep_shadowed: bool = False) -> DataFrame:
     """Usage, calls and profile per contract as the feature build keeps them.
 
-    Contracts without visits get a stay of 0 and band ``"0"``.  A contract
+    ``facts`` are :func:`visit_facts` with :func:`utilization`.  Contracts without visits get a stay of 0 and band ``"0"``.  A contract
     with visits but no profile (all its visits went to an earlier
     overlapping contract) is dropped unless ``keep_shadowed``.
     """
-    df = (usage.join(profile.select("contract_no", "avg_visit_minutes", "time_band"), "contract_no", "left")
-          .join(calls.select("contract_no", "call_count"), "contract_no", "left"))
+    df = facts.join(calls.select("contract_no", "call_count"), "contract_no", "left")
     inactive = (F.col("total_visits") == 0) & F.col("time_band").isNull()
     df = (df.withColumn("avg_visit_minutes", F.when(inactive, F.lit(0.0)).otherwise(F.col("avg_visit_minutes")))
           .withColumn("time_band", F.when(inactive, F.lit("0")).otherwise(F.col("time_band")))
@@ -131,8 +153,7 @@ def contract_activity(usage: DataFrame, profile: DataFrame, calls: DataFrame,
     return df
 
 
-def shadowed_contracts(usage: DataFrame, profile: DataFrame) -> DataFrame:
-    """Contracts with usage but no visit profile."""
-    return (usage.filter(F.col("total_visits") > 0)
-            .join(profile.select("contract_no"), "contract_no", "left_anti")
+def shadowed_contracts(facts: DataFrame) -> DataFrame:
+    """Contracts with usage but no visit profile: earlier overlapping contracts have all their visits."""
+    return (facts.filter((F.col("total_visits") > 0) & (F.col("profiled_visits") == 0))
             .select("contract_no", "total_visits"))

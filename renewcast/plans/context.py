@@ -23,8 +23,8 @@ class Snapshot:
     """The exports of one folder and the intermediate tables every job shares.
 
     Properties are computed on first use and cached on the object (as lazy
-    plans); ``reuse=True`` checkpoints the large visit join so that jobs
-    reading it several times do not recompute it.
+    plans); ``reuse=True`` checkpoints the per-contract activity so that jobs
+    reading it several times do not aggregate the visits again.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF,
@@ -71,9 +71,12 @@ class Snapshot:
 
     @cached_property
     def matched_visits(self) -> DataFrame:
-        matched = U.matched_visits(self.clean_visits, self.clean_contracts, statistics=self.visit_statistics,
-                                   **self.kw)
-        return cut_lineage(matched) if self.reuse else matched
+        return U.matched_visits(self.clean_visits, self.clean_contracts, statistics=self.visit_statistics, **self.kw)
+
+    @cached_property
+    def visit_facts(self) -> DataFrame:
+        """Usage and profile per clean contract, from one aggregation of the visits."""
+        return U.visit_facts(self.clean_contracts, self.matched_visits)
 
     @cached_property
     def first_matched_visits(self) -> DataFrame:
@@ -103,7 +106,8 @@ class Snapshot:
 
     @cached_property
     def activity(self) -> DataFrame:
-        return U.contract_activity(self.utilization, self.profile, self.calls)
+        activity = U.contract_activity(U.utilization(self.visit_facts), self.calls)
+        return cut_lineage(activity) if self.reuse else activity
 
     # -- prices ----------------------------------------------------------
     @cached_property

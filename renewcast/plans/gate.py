@@ -105,13 +105,12 @@ def visit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shadowed_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracts with usage but no profile; the feature build drops them."""
-    s = Snapshot(spark, data_dir, reuse=True)
-    return U.shadowed_contracts(s.usage, s.profile)
+    return U.shadowed_contracts(Snapshot(spark, data_dir).visit_facts)
 
 
 def contract_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage, call and profile facts per contract, inactive ones filled, shadowed ones dropped."""
-    s = Snapshot(spark, data_dir, reuse=True)
+    s = Snapshot(spark, data_dir)
     return s.activity.select("contract_no", "total_visits", "recent_visits", "usage_pct", "recent_usage_pct",
                              "call_count", "avg_visit_minutes", "time_band")
 

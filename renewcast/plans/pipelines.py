@@ -52,12 +52,11 @@ SCORED_FEATURES = ["plan", "gender", "marital_status", "contract_type", "recent_
 def features_table(s: Snapshot, approx_accuracy: int = 100_000) -> DataFrame:
     """The 34-column per-contract feature table (labels, usage, prices, household, history, bins)."""
     t = s.tables
-    base = C.marital_status_rules(s.labelled, t.customers)
-    ages = C.contract_ages(t.contracts, t.cancellations).select("contract_no", "age")
+    base = C.with_ages(C.marital_status_rules(s.labelled, t.customers), s.clean_contracts, C.exclude_staff(t.contracts))
+    priced = P.unit_price(P.adjust_for_inflation(base, s.price_index))
     activity = s.activity.select("contract_no", "total_visits", "recent_visits", "usage_pct", "recent_usage_pct",
                                  "call_count", "avg_visit_minutes", "time_band")
-    priced = s.priced.select("contract_no", "adjusted_amount", "unit_price")
-    joined = (base.join(ages, "contract_no").join(activity, "contract_no").join(priced, "contract_no")
+    joined = (priced.join(activity, "contract_no")
               .select("customer_id", "contract_no", "sale_ts", "start_ts", "end_ts", "label", *TEXT_FEATURES,
                       "total_visits", "recent_visits", "amount", "adjusted_amount", "age", "call_count",
                       "usage_pct", "recent_usage_pct", "avg_visit_minutes", "unit_price"))
@@ -81,7 +80,7 @@ def model_table(features: DataFrame) -> DataFrame:
 
 def build_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raw exports to the feature table, written and read back."""
-    return publish(features_table(Snapshot(spark, data_dir, reuse=True)), "features", output_dir)
+    return publish(features_table(Snapshot(spark, data_dir)), "features", output_dir)
 
 
 def build_model_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -156,7 +155,7 @@ def full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None,
     Returns the ranked call list read back from that folder.
     """
     run = new_run_folder(output_dir or f"{checkpoint_root(spark).rstrip('/')}/runs")
-    features = publish_to(features_table(Snapshot(spark, data_dir, reuse=True)), f"{run}/features")
+    features = publish_to(features_table(Snapshot(spark, data_dir)), f"{run}/features")
     table = publish_to(model_table(features), f"{run}/model_table")
     result = retrain(spark, table, features, cutoff)
     for name in ("base_profile", "coefficients", "metrics"):
@@ -176,7 +175,7 @@ def write_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Every result table of a run saved side by side; returns ``(table_name, path, rows)``."""
     t = ExportTables(spark, data_dir)
     run = new_run_folder(output_dir or f"{checkpoint_root(spark).rstrip('/')}/runs")
-    features = publish_to(features_table(Snapshot(spark, data_dir, reuse=True)), f"{run}/features")
+    features = publish_to(features_table(Snapshot(spark, data_dir)), f"{run}/features")
     table = publish_to(model_table(features), f"{run}/model_table")
     result = retrain(spark, table, features, cutoff)
     scores = publish_to(result["scores"], f"{run}/scores")

@@ -128,8 +128,12 @@ def test_first_match_and_all_match_intervals(spark):
     assert usage == {"A": 1, "B": 1, "C": 0}  # a midnight end excludes later visits that day
     first = [r.contract_no for r in U.first_match(matched).collect()]
     assert first == ["A"]
-    profile = U.visit_profile(U.first_match(matched))
-    shadowed = [r.contract_no for r in U.shadowed_contracts(U.usage_counts(contracts, matched), profile).collect()]
+    facts = U.visit_facts(contracts, matched)
+    assert by_key(facts, "contract_no", "total_visits") == usage
+    profile = by_key(U.visit_profile(U.first_match(matched)), "contract_no", "avg_visit_minutes")
+    assert by_key(facts, "contract_no", "avg_visit_minutes") == {"B": None, "C": None} | profile
+    assert by_key(facts, "contract_no", "time_band")["B"] is None
+    shadowed = [r.contract_no for r in U.shadowed_contracts(facts).collect()]
     assert shadowed == ["B"]
 
 
