@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from renewcast import vocab
 from renewcast.functions import age_at, micros_to_ts, strip_unicode, ts_to_micros
-from renewcast.operators.keys import left_join_scatter_nulls, null_safe_partition_key, salted_join
+from renewcast.operators.keys import left_join_scatter_nulls, null_safe_partition_key, salted_join, salts
 from renewcast.session import persist
 
 CONTRACT_CORE = ["contract_no", "customer_id", "plan", "member_kind", "contract_type", "status",
@@ -186,7 +186,7 @@ def marital_status_rules(contracts: DataFrame, customers: DataFrame,
     return base.withColumn("marital_status", rule)
 
 
-def renewal_history(labelled: DataFrame, hot_threshold: int = 1_000_000, salt_buckets: int = 32) -> DataFrame:
+def renewal_history(labelled: DataFrame, hot_threshold: int = 1_000_000) -> DataFrame:
     """Per contract, the customer's renewal percentage and count over all labelled contracts.
 
     The per-customer figures are pre-aggregated and joined back, so a
@@ -198,8 +198,8 @@ def renewal_history(labelled: DataFrame, hot_threshold: int = 1_000_000, salt_bu
                            .agg((F.avg("label") * 100).alias("renewal_pct"),
                                 F.coalesce(F.sum("label"), F.lit(0)).cast("long").alias("renewal_count"),
                                 F.count(F.lit(1)).alias("_n")))
-    hot = per_customer.filter(F.col("_n") > hot_threshold).select("customer_id", F.lit(True).alias("_hot"))
-    return salted_join(labelled, per_customer.drop("_n"), ["customer_id"], "left", salt_buckets, hot_threshold,
+    hot = per_customer.filter(F.col("_n") > hot_threshold).select("customer_id", salts(F.col("_n"), hot_threshold))
+    return salted_join(labelled, per_customer.drop("_n"), ["customer_id"], "left", hot_threshold,
                        spread_by=["contract_no"], hot=hot)
 
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from renewcast.operators.keys import salted_join
+from renewcast.operators.keys import salted_join, salts
 from renewcast.session import persist
 
 INTERVAL_FIELDS = ("start_ts", "contract_no", "end_ts")
@@ -65,7 +65,7 @@ def event_statistics(events: DataFrame, ts: str, key: str = "customer_id",
     counts = persist(events.filter(F.col(ts).isNotNull())
                      .groupBy(key, month_index(ts).alias("_bucket")).agg(F.count(F.lit(1)).alias("_n")))
     months = counts.agg(F.min("_bucket").alias("_lo"), F.max("_bucket").alias("_hi"))
-    hot = counts.filter(F.col("_n") > hot_threshold).select(key, "_bucket", F.lit(True).alias("_hot"))
+    hot = counts.filter(F.col("_n") > hot_threshold).select(key, "_bucket", salts(F.col("_n"), hot_threshold))
     return months, hot
 
 
@@ -74,13 +74,12 @@ def statistics_from_counts(counts: DataFrame, key: str = "customer_id", count_co
     """``(months, hot)`` from an existing per ``(key, _bucket)`` count table of the events."""
     months = counts.agg(F.min("_bucket").alias("_lo"), F.max("_bucket").alias("_hi"))
     hot = (counts.filter(F.col(key).isNotNull() & (F.col(count_col) > hot_threshold))
-           .select(key, "_bucket", F.lit(True).alias("_hot")))
+           .select(key, "_bucket", salts(F.col(count_col), hot_threshold)))
     return months, hot
 
 
 def covering_contracts(events: DataFrame, contracts: DataFrame, ts: str, key: str = "customer_id",
-                       keep_unmatched: bool = True, salt_buckets: int = 32,
-                       hot_threshold: int = 1_000_000,
+                       keep_unmatched: bool = True, hot_threshold: int = 1_000_000,
                        statistics: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Events with ``_covering``: the covering contracts sorted by (start, contract_no).
 
@@ -92,7 +91,7 @@ def covering_contracts(events: DataFrame, contracts: DataFrame, ts: str, key: st
     buckets = contract_month_buckets(contracts, months, key)
     tagged = events.withColumn("_bucket", month_index(ts))
     joined = salted_join(tagged, buckets, [key, "_bucket"], "left" if keep_unmatched else "inner",
-                         salt_buckets, hot_threshold, spread_by=[c for c in events.columns], hot=hot)
+                         hot_threshold, spread_by=[c for c in events.columns], hot=hot)
     t = F.col(ts)
     covering = F.filter(F.coalesce(F.col("_intervals"), F.array().cast("array<struct<start_ts:timestamp_ntz,contract_no:string,end_ts:timestamp_ntz>>")),
                         lambda x: (x["start_ts"] <= t) & (t <= x["end_ts"]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from renewcast import vocab
 from renewcast.functions import entitled_days, household_root, strip_unicode
-from renewcast.operators.keys import salted_join
+from renewcast.operators.keys import salted_join, salts
 from renewcast.session import persist
 
 MONTH_COLUMNS = [f"m{m:02d}" for m in range(1, 13)]
@@ -68,8 +68,7 @@ def unit_price(df: DataFrame, weekday_plans: Sequence[str] = vocab.WEEKDAY_PLANS
 
 
 def household_price_split(df: DataFrame, primary: str = vocab.KIND_PRIMARY,
-                          price: str = "unit_price", hot_threshold: int = 1_000_000,
-                          salt_buckets: int = 32) -> DataFrame:
+                          price: str = "unit_price", hot_threshold: int = 1_000_000) -> DataFrame:
     """Share the first primary member's price evenly across the household.
 
     A household is every contract with the same root number.  With a primary
@@ -86,8 +85,8 @@ def household_price_split(df: DataFrame, primary: str = vocab.KIND_PRIMARY,
         F.coalesce(F.bool_or(is_primary), F.lit(False)).alias("_has_primary"),
         F.min_by(F.col(price), F.when(is_primary, order)).alias("_primary_price")))
     hot = (per_household.filter(F.col("household_size") > hot_threshold)
-           .select("household_root", F.lit(True).alias("_hot")))
-    return (salted_join(rooted, per_household, ["household_root"], "left", salt_buckets, hot_threshold,
+           .select("household_root", salts(F.col("household_size"), hot_threshold)))
+    return (salted_join(rooted, per_household, ["household_root"], "left", hot_threshold,
                         spread_by=["contract_no"], hot=hot)
             .withColumn("household_price",
                         F.when(F.col("_has_primary"), F.col("_primary_price") / F.col("household_size"))

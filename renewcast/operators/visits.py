@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from renewcast import schemas, vocab
 from renewcast.functions import clock_duration, elapsed_micros, is_sentinel_exit
 from renewcast.operators.intervals import month_index
-from renewcast.operators.keys import salted_join
+from renewcast.operators.keys import salted_join, salts
 from renewcast.session import persist
 
 CLEAN_VISIT_COLUMNS = ["customer_id", "membership", "entry_ts", "exit_ts", "source_file"]
@@ -32,7 +32,7 @@ def _last_value(col: str, order: str) -> Column:
     return F.max_by(F.col(col), F.when(F.col(col).isNotNull(), F.struct(F.col(order), F.col(col))))
 
 
-def fill_membership(visits: DataFrame, salt_buckets: int = 32, hot_threshold: int = 1_000_000) -> DataFrame:
+def fill_membership(visits: DataFrame, hot_threshold: int = 1_000_000) -> DataFrame:
     """Fill a missing membership with the customer's last known one in the whole log.
 
     The last value is a per-customer partial aggregate joined back; it is not
@@ -40,7 +40,7 @@ def fill_membership(visits: DataFrame, salt_buckets: int = 32, hot_threshold: in
     """
     last = (visits.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
             .agg(_last_value("membership", "entry_ts").alias("_last_membership")))
-    joined = salted_join(visits, last, ["customer_id"], "left", salt_buckets, hot_threshold,
+    joined = salted_join(visits, last, ["customer_id"], "left", hot_threshold,
                          spread_by=_VISIT_SPREAD)
     return (joined.withColumn("membership", F.coalesce("membership", "_last_membership"))
             .drop("_last_membership"))
@@ -64,8 +64,7 @@ def _shift_by_minutes(ts: str, minutes: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.round(minutes * F.lit(60_000_000.0)).cast("long"), F.col(ts))
 
 
-def repair_sentinel_exits(visits: DataFrame, salt_buckets: int = 32,
-                          hot_threshold: int = 1_000_000) -> DataFrame:
+def repair_sentinel_exits(visits: DataFrame, hot_threshold: int = 1_000_000) -> DataFrame:
     """Replace exits stamped exactly 23:59:59 with entry + the member's mean stay.
 
     A member's mean uses their non-sentinel rows with an exit.  Members
@@ -78,8 +77,7 @@ def repair_sentinel_exits(visits: DataFrame, salt_buckets: int = 32,
                                 .alias("_mean_stay"), F.count(F.lit(1)).alias("_rows")))
     fallback = F.broadcast(per_customer.filter(F.col("_mean_stay").isNotNull())
                            .agg((F.sum(F.col("_mean_stay") * F.col("_rows")) / F.sum("_rows")).alias("_fallback")))
-    joined = salted_join(visits, per_customer.drop("_rows"), ["customer_id"], "left", salt_buckets,
-                         hot_threshold, spread_by=_VISIT_SPREAD)
+    joined = salted_join(visits, per_customer.drop("_rows"), ["customer_id"], "left", hot_threshold, spread_by=_VISIT_SPREAD)
     repaired = _shift_by_minutes("entry_ts", F.coalesce("_mean_stay", "_fallback"))
     return (joined.crossJoin(fallback)
             .withColumn("exit_ts", F.when(is_sentinel_exit("exit_ts"), repaired).otherwise(F.col("exit_ts")))
@@ -125,7 +123,7 @@ def kept_visit_statistics(visits: DataFrame, min_minutes: int = 15,
 
 def clean_visits(visits: DataFrame, min_minutes: int = 15,
                  excluded: Sequence[str] = (vocab.STAFF_PLAN,),
-                 salt_buckets: int = 32, hot_threshold: int = 1_000_000,
+                 hot_threshold: int = 1_000_000,
                  statistics: DataFrame | None = None) -> DataFrame:
     """The cleaned gate log: short stays dropped, memberships filled, non-members
     dropped, missed exits repaired -- shuffling only the visits to repair.
@@ -153,12 +151,12 @@ def clean_visits(visits: DataFrame, min_minutes: int = 15,
         rows.alias("_rows")))
     fallback = F.broadcast(per_customer.filter(F.col("_mean_stay").isNotNull())
                            .agg((F.sum(F.col("_mean_stay") * F.col("_rows")) / F.sum("_rows")).alias("_fallback")))
-    hot = per_customer.filter(F.col("_n") > hot_threshold).select("customer_id", F.lit(True).alias("_hot"))
+    hot = per_customer.filter(F.col("_n") > hot_threshold).select("customer_id", salts(F.col("_n"), hot_threshold))
 
     broken = F.col("membership").isNull() | F.coalesce(is_sentinel_exit("exit_ts"), F.lit(False))
     whole = kept.filter(~broken & is_member("membership", excluded)).select(*CLEAN_VISIT_COLUMNS)
     joined = salted_join(kept.filter(broken), per_customer.select("customer_id", "_last", "_mean_stay"), ["customer_id"],
-                         "left", salt_buckets, hot_threshold, spread_by=_VISIT_SPREAD, hot=hot)
+                         "left", hot_threshold, spread_by=_VISIT_SPREAD, hot=hot)
     filled = (joined.withColumn("membership", F.coalesce("membership", "_last"))
               .filter(is_member("membership", excluded)))
     repaired = _shift_by_minutes("entry_ts", F.coalesce("_mean_stay", "_fallback"))

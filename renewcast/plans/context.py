@@ -28,11 +28,11 @@ class Snapshot:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF,
-                 salt_buckets: int = 32, hot_threshold: int = 1_000_000, reuse: bool = False):
+                 hot_threshold: int = 1_000_000, reuse: bool = False):
         self.spark = spark
         self.tables = ExportTables(spark, data_dir)
         self.cutoff = cutoff
-        self.kw = {"salt_buckets": salt_buckets, "hot_threshold": hot_threshold}
+        self.kw = {"hot_threshold": hot_threshold}
         self.reuse = reuse
 
     # -- contracts -------------------------------------------------------

@@ -16,7 +16,7 @@ from renewcast.operators import scoring as SC
 from renewcast.operators import splits as SP
 from renewcast.operators import usage as U
 from renewcast.operators import visits as V
-from renewcast.operators.keys import salted_join
+from renewcast.operators.keys import hot_keys, salted_join
 
 CONTRACT_COLS = ["contract_no", "customer_id", "plan", "member_kind", "contract_type", "status",
                  "start_ts", "end_ts"]
@@ -137,12 +137,17 @@ def test_first_match_and_all_match_intervals(spark):
     assert shadowed == ["B"]
 
 
+def test_larger_keys_get_more_salts(spark):
+    rows = spark.range(1100).select(F.when(F.col("id") < 950, 1).when(F.col("id") < 1070, 2).otherwise(3).alias("k"))
+    assert by_key(hot_keys(rows, ["k"], 100), "k", "_salts") == {1: 10, 2: 2}
+
+
 def test_salted_join_equals_plain_join(spark):
     big = spark.range(2000).select((F.col("id") % 3).alias("k"), F.col("id"))
     big = big.unionByName(spark.range(10).select(F.lit(None).cast("long").alias("k"), F.col("id")))
     small = spark.createDataFrame([(0, "zero"), (1, "one")], "k long, name string")
     plain = sorted(map(tuple, big.join(small, "k", "left").select("k", "id", "name").collect()), key=str)
-    salted = sorted(map(tuple, salted_join(big, small, ["k"], "left", salt_buckets=4, hot_threshold=100)
+    salted = sorted(map(tuple, salted_join(big, small, ["k"], "left", hot_threshold=100)
                         .select("k", "id", "name").collect()), key=str)
     assert plain == salted
 
@@ -270,12 +275,12 @@ def test_hot_households_and_customers_are_salted_without_changing_results(spark)
     df = spark.createDataFrame(rows, "contract_no string, member_kind string, start_ts timestamp_ntz, "
                                      "unit_price double")
     plain = by_key(P.household_price_split(df), "contract_no", "household_price")
-    salted = by_key(P.household_price_split(df, hot_threshold=5, salt_buckets=4), "contract_no", "household_price")
+    salted = by_key(P.household_price_split(df, hot_threshold=5), "contract_no", "household_price")
     assert plain == salted and plain["7-3"] == 90.0 / 40 and plain["8"] == 10.0
     labelled = spark.createDataFrame([(f"c{i}", 1 if i % 4 else None, i % 2) for i in range(30)]
                                      + [("n1", None, 1)], "contract_no string, customer_id long, label int")
     a = sorted(map(tuple, C.renewal_history(labelled).select("contract_no", "renewal_pct", "renewal_count").collect()))
-    b = sorted(map(tuple, C.renewal_history(labelled, hot_threshold=3, salt_buckets=4)
+    b = sorted(map(tuple, C.renewal_history(labelled, hot_threshold=3)
                    .select("contract_no", "renewal_pct", "renewal_count").collect()))
     assert a == b
 
