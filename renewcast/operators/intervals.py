@@ -99,29 +99,3 @@ def covering_contracts(events: DataFrame, contracts: DataFrame, ts: str, key: st
     if not keep_unmatched:
         out = out.filter(F.size("_covering") > 0)
     return out
-
-
-def assign_first_match(events: DataFrame, contracts: DataFrame, ts: str, key: str = "customer_id",
-                       keep_unmatched: bool = False, **kw) -> DataFrame:
-    """Give each event the earliest-starting covering contract (``contract_no``).
-
-    Unmatched events are dropped, or kept with a NULL ``contract_no`` when
-    ``keep_unmatched``.  Every event row is kept as its own row.
-    """
-    matched = covering_contracts(events, contracts, ts, key, keep_unmatched, **kw)
-    return (matched.withColumn("contract_no", F.get(F.col("_covering"), 0)["contract_no"])
-            .drop("_covering"))
-
-
-def events_in_interval(events: DataFrame, contracts: DataFrame, ts: str, key: str = "customer_id",
-                       **kw) -> DataFrame:
-    """One row per (event, covering contract) pair: an event counts for every contract covering it.
-
-    Adds ``contract_no``, ``start_ts`` and ``end_ts`` of the contract (the
-    event's own columns must not use those names).
-    """
-    matched = covering_contracts(events, contracts, ts, key, keep_unmatched=False, **kw)
-    return (matched.select("*", F.explode("_covering").alias("_c")).drop("_covering")
-            .select("*", F.col("_c.contract_no").alias("contract_no"),
-                    F.col("_c.start_ts").alias("start_ts"), F.col("_c.end_ts").alias("end_ts"))
-            .drop("_c"))

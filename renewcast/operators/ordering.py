@@ -58,12 +58,6 @@ def global_cumulative_sum(df: DataFrame, bucket: str, order: Sequence[Column], c
     return out
 
 
-def unit_interval_bucket(c: str, buckets: int = 4096) -> Column:
-    """Bucket of a value in [0, 1] (values outside are clamped)."""
-    x = F.least(F.greatest(F.col(c), F.lit(0.0)), F.lit(1.0))
-    return F.least(F.floor(x * buckets), F.lit(buckets - 1)).cast("int")
-
-
 def range_buckets(df: DataFrame, order: Sequence[Column], partitions: int | None = None,
                   out: str = "_range") -> DataFrame:
     """``df`` with ``out`` = the index of its range partition under ``order``.
