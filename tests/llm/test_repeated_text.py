@@ -109,10 +109,10 @@ def test_banded_distance_equals_the_table():
 def test_lines_equal_the_all_pairs_version(spark):
     rng = random.Random(6)
     alphabet = "abcdefgh é"
-    lines = ["".join(rng.choices(alphabet, k=rng.choice([3, 9, 10, 11, 19, 20, 21, 45]))) for _ in range(25)]
+    lines = ["".join(rng.choices(alphabet, k=rng.choice([3, 9, 10, 11, 19, 20, 21, 45, 70]))) for _ in range(25)]
     rows: list[tuple[int, str | None]] = [(1, None), (2, ""), (3, " \n\t\n")]
     for key in range(4, 40):
-        rows.append((key, "\n".join(rng.choice(["", " "]) + edited(rng, rng.choice(lines), rng.choice([0, 0, 1, 2, 3])) for _ in range(6))))
+        rows.append((key, "\n".join(rng.choice(["", " "]) + edited(rng, rng.choice(lines), rng.choice([0, 0, 1, 2, 3, 5, 7])) for _ in range(6))))
     docs = spark.createDataFrame([(k, t, 0) for k, t in rows], "doc_id long, text string, line int")
     found = {r.doc_id: (r.n_lines, r.removed) for r in line_dedup.repeated_lines(docs).collect()}
 
@@ -122,12 +122,27 @@ def test_lines_equal_the_all_pairs_version(spark):
         for i, line in own[key]:
             places.setdefault(line, (key, i))
     near = {a for a in places for b in places if places[b] < places[a] and min(len(a), len(b)) >= 10
-            and edit_distance(a, b) <= min(2, min(len(a), len(b)) // 10)}
+            and abs(len(a) - len(b)) <= min(len(a), len(b)) // 10 and edit_distance(a, b) <= min(len(a), len(b)) // 10}
     expected = {k: (len(v), [i for i, line in v if line in near or places[line] != (k, i)]) for k, v in own.items()}
     assert found == expected
     assert near and any(places[line] != (k, i) for k, v in own.items() for i, line in v)
 
 
+def test_long_lines_may_differ_in_whole_words(spark):
+    rng = random.Random(8)
+    lines = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n)) for n in (15, 43, 43, 300)]  # made-up words
+    rows = []
+    for line in lines:
+        words = line.split()
+        middle = len(words) // 2
+        other = [*words[:middle], "zzzzzz", *words[middle + 1:]]
+        half = [*words[:middle], *("y" * 6 for _ in words[middle:])]
+        rows.append("\n".join([line, " ".join(other), " ".join(half), " ".join(other[1:])]))
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r.removed for r in line_dedup.repeated_lines(docs).collect()}
+    assert found == {0: [1, 3], 1: [1, 3], 2: [1, 3], 3: [1, 3]}
+
+
 def test_documents_keep_their_other_lines_and_columns(spark):
     docs = spark.createDataFrame(
         [(1, "first line of all\nsecond", "a"), (2, "second\n  own words here", "b"), (3, "second\n\n", "c"), (4, None, "d")],
