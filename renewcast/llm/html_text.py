@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,8 +29,8 @@ il di che è e non per una sono con si da o os do da em um uma não com
 """.split())
 
 # Elements whose content is never text, and those that hold page furniture.
-RAW = "script|style|template|noscript|textarea|title|svg|iframe|object|canvas|select|math"
-FURNITURE = frozenset("nav footer aside form button menu dialog head".split())
+RAW = "script|style|template|noscript|textarea|title|svg|iframe|object|canvas|select|annotation"
+FURNITURE = frozenset("nav footer aside button menu dialog head".split())
 MAIN = frozenset("article main".split())
 # Words in a class or id, or a role, that mark furniture.
 MARKED = frozenset("""
@@ -42,7 +43,9 @@ comment comments reply replies disqus share sharing social related recommended t
 INLINE = frozenset("""
 a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike
 strong sub sup time tt u var wbr
+math semantics mrow mi mn mo ms mtext mspace mstyle mfrac msqrt mroot msup msub msubsup mover munder munderover mpadded
 """.split())
+CONTENT = frozenset("article content entry post story".split())  # a header of these holds the title
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 TOKEN = re.compile(
@@ -61,25 +64,38 @@ class Block:
     link_chars: int
     furniture: bool
     main: int  # number of the article that holds the block; 0 outside
+    marks: tuple[int, ...]  # numbers of the marked elements around the block
 
 
 def is_furniture(tag: str, attributes: str, in_main: bool) -> bool:
-    """Whether an element holds menus, adverts, notices, forms, comments or the like."""
-    if tag in FURNITURE or tag == "header" and not in_main:
+    """Whether an element is hidden or always holds menus, asides or the like."""
+    return (tag in FURNITURE or tag == "header" and not in_main
+            or tag not in ("html", "body") and HIDDEN.search(attributes) is not None)
+
+
+def is_marked(tag: str, attributes: str) -> bool:
+    """Whether an element is a form, or named like adverts, notices, comments or the like."""
+    if tag == "form":
         return True
     if not attributes or tag in ("html", "body"):
         return False
-    if HIDDEN.search(attributes):
-        return True
     named = " ".join(x for found in ATTRIBUTE.findall(attributes) for x in found if x)
     words = re.split(r"[\s_-]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", named).lower())
-    return not MARKED.isdisjoint(words)
+    marked = MARKED.intersection(words)
+    return bool(marked) and not (marked == {"header"} and not CONTENT.isdisjoint(words))
 
 
-def blocks_of(page: str) -> list[Block]:
-    """The page's blocks in order, each the text between two block-level tags."""
+def blocks_of(page: str, max_links: float = 0.5) -> list[Block]:
+    """The page's blocks in order, each the text between two block-level tags.
+
+    A marked element makes its blocks furniture, unless no article stands outside of marked
+    elements and it holds an article or most of the page's text that is not links.
+    """
     blocks: list[Block] = []
-    open_tags: list[tuple[str, bool, int]] = []  # tag, in furniture, article
+    open_tags: list[tuple[str, bool, int, tuple[int, ...]]] = []  # tag, in furniture, article, marked elements
+    outside = ("", False, 0, ())
+    marks: tuple[int, ...] = ()
+    marked, with_article = 0, set()
     furniture, main, articles, links = False, 0, 0, 0
     parts: list[str] = []
     linked = at = 0
@@ -88,7 +104,7 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, linked, furniture, main))
+            blocks.append(Block(text, linked, furniture, main, marks))
         parts.clear()
         linked = 0
 
@@ -105,28 +121,45 @@ def blocks_of(page: str) -> list[Block]:
                 links = 0 if token["end"] else 1
             elif tag == "br":
                 parts.append("\n")
-            if tag in VOID or not is_furniture(tag, token["rest"], main > 0) and not any(t == tag for t, _, _ in open_tags):
+            if tag in VOID or not (
+                    is_furniture(tag, token["rest"], main > 0) or is_marked(tag, token["rest"])) and not any(t[0] == tag for t in open_tags):
                 continue
         close_block()
         if token["end"]:
             for k in range(len(open_tags) - 1, -1, -1):
                 if open_tags[k][0] == tag:
                     del open_tags[k:]
-                    _, furniture, main = open_tags[-1] if open_tags else ("", False, 0)
+                    _, furniture, main, marks = open_tags[-1] if open_tags else outside
                     break
         elif tag not in VOID:
             if tag in ("p", "li") and open_tags and open_tags[-1][0] == tag:  # their end tags are optional
                 open_tags.pop()
-                _, furniture, main = open_tags[-1] if open_tags else ("", False, 0)
+                _, furniture, main, marks = open_tags[-1] if open_tags else outside
             if tag == "body":  # an unclosed head ends here
                 furniture = False
             furniture = furniture or is_furniture(tag, token["rest"], main > 0)
+            if is_marked(tag, token["rest"]):
+                marked += 1
+                marks = (*marks, marked)
             if tag in MAIN and not furniture:
+                if not main:
+                    with_article.update(marks)
                 articles += 1
                 main = articles
-            open_tags.append((tag, furniture, main))
+            open_tags.append((tag, furniture, main, marks))
     parts.append(page[at:])
     close_block()
+
+    held: Counter[int] = Counter()
+    total = 0
+    for b in blocks:
+        if not b.furniture and b.link_chars <= max_links * len(b.text):
+            total += len(b.text)
+            held.update(dict.fromkeys(b.marks, len(b.text)))
+    decided = any(b.main and not b.marks and not b.furniture for b in blocks)
+    content = set() if decided else with_article | {m for m, chars in held.items() if 2 * chars > total}
+    for b in blocks:
+        b.furniture = b.furniture or not content.issuperset(b.marks)
     return blocks
 
 
@@ -147,8 +180,8 @@ def main_text(page: str | None, max_links: float = 0.5, min_words: int = 10, min
     (of the page, if it has no article; the page's edges then count as boilerplate), and
     main text wins a tie.  Where nothing is decided, undecided blocks are kept.
     """
-    blocks = blocks_of(page or "")
-    has_main = any(b.main for b in blocks)
+    blocks = blocks_of(page or "", max_links)
+    has_main = any(b.main and not b.furniture for b in blocks)
     labels = [first_pass(b, has_main, max_links, min_words, min_stop_words) for b in blocks]
     before: list[tuple[int, bool] | None] = []
     after: list[tuple[int, bool] | None] = []

@@ -109,6 +109,10 @@ PAGES = {
     f"<div class='cookie-notice'><p>{ARTICLE}</p></div><h2>A &amp; B&nbsp;&#233;</h2><p>{ARTICLE}<br>More</p><script>var a = '<p>x</p>';</script>":
         f"A & B é\n\n{ARTICLE} More",
     f"<main><p>{ARTICLE}<p>Yes.<p>{ARTICLE}<div id=comments><p>{ARTICLE}</p></div></main>": f"{ARTICLE}\n\nYes.\n\n{ARTICLE}",
+    f"<div class='content has-sidebar'><h1>Title</h1><p>{ARTICLE}</p><div class=sidebar><p>Other pages</p></div></div>": f"Title\n\n{ARTICLE}",
+    f"<article class='post comments-open'><div class='entry-header'><h1>Title</h1></div><p>{ARTICLE}</p></article>": f"Title\n\n{ARTICLE}",
+    f"<body><form id=page><p>{ARTICLE}</p></form></body>": ARTICLE,
+    f"<p>{ARTICLE} <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p>": f"{ARTICLE} x=2 holds.",
     "<p>Short": "Short",
     "": "",
     "<!-- open": "",
