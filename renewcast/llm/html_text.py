@@ -56,6 +56,7 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none", re.IGNORECASE)
 WORD = re.compile(r"[^\W\d_]+")
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")  # scripts without spaces between words
 
 
 @dataclass
@@ -168,32 +169,47 @@ def first_pass(block: Block, has_main: bool, max_links: float, min_words: int, m
     if block.furniture or has_main and not block.main or block.link_chars > max_links * len(block.text):
         return False
     words = WORD.findall(block.text.lower())
+    if not min_stop_words:
+        return True if len(words) + len(UNSPACED.findall(block.text)) // 2 >= min_words else None
     if len(words) >= min_words and sum(w in STOP_WORDS for w in words) >= min_stop_words * len(words):
         return True
     return None
 
 
+def knows_language(blocks: list[Block], max_links: float, min_stop_words: float) -> bool:
+    """Whether the text outside of furniture and links has at least a third of the stop words asked of a block."""
+    words = [w for b in blocks if not b.furniture and b.link_chars <= max_links * len(b.text) for w in WORD.findall(b.text.lower())]
+    return 3 * sum(w in STOP_WORDS for w in words) >= min_stop_words * len(words)
+
+
 def main_text(page: str | None, max_links: float = 0.5, min_words: int = 10, min_stop_words: float = 0.1) -> str:
     """The main text of one page: its blocks in page order, joined by an empty line.
 
     An undecided block takes the label of the nearest decided block of the same article
     (of the page, if it has no article; the page's edges then count as boilerplate), and
-    main text wins a tie.  Where nothing is decided, undecided blocks are kept.
+    main text wins a tie.  Where nothing is decided, undecided blocks are kept.  On a page
+    with hardly any known stop words, length and few links alone make a block main text, and
+    furniture does not label its neighbours.
     """
     blocks = blocks_of(page or "", max_links)
     has_main = any(b.main and not b.furniture for b in blocks)
+    known = knows_language(blocks, max_links, min_stop_words)
+    if not known:
+        min_stop_words = 0
     labels = [first_pass(b, has_main, max_links, min_words, min_stop_words) for b in blocks]
     before: list[tuple[int, bool] | None] = []
     after: list[tuple[int, bool] | None] = []
     for out, order in ((before, range(len(blocks))), (after, range(len(blocks) - 1, -1, -1))):
         seen: dict[int, tuple[int, bool]] = {}
         for i in order:
-            if labels[i] is not None:
+            if labels[i] is not None and (known or labels[i] or not blocks[i].furniture):
                 seen[blocks[i].main] = (i, labels[i])
             out.append(seen.get(blocks[i].main))
     after.reverse()
     kept = []
     for i, block in enumerate(blocks):
+        if labels[i] is False:
+            continue
         near = [(abs(x[0] - i), not x[1]) for x in (after[i], before[i]) if x]
         if near and not block.main:
             near += [(i + 1, True), (len(blocks) - i, True)]

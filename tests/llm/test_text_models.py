@@ -103,6 +103,8 @@ def test_texts_without_letters_have_no_language(spark):
 
 
 ARTICLE = "The committee met in the old town hall and it was clear that the plan for the river was not ready."
+RUSSIAN = "Весной река поднимается выше старого моста, и жители деревни переносят лодки на высокий берег."
+CHINESE = "春天河水上涨，村民们把小船搬到高处，等到夏天再放回水里。"
 PAGES = {
     f"<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><article><h1>River  plan</h1><p>{ARTICLE}</p></article>"
     "<footer>All rights reserved by the owner of the site and of the text that is on it.</footer></body></html>": f"River plan\n\n{ARTICLE}",
@@ -113,6 +115,9 @@ PAGES = {
     f"<article class='post comments-open'><div class='entry-header'><h1>Title</h1></div><p>{ARTICLE}</p></article>": f"Title\n\n{ARTICLE}",
     f"<body><form id=page><p>{ARTICLE}</p></form></body>": ARTICLE,
     f"<p>{ARTICLE} <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p>": f"{ARTICLE} x=2 holds.",
+    f"<nav><a href=/>Меню</a></nav><h1>Река</h1><p>{RUSSIAN}</p><footer>Все права защищены</footer>": f"Река\n\n{RUSSIAN}",
+    f"<nav><a href=/>首页</a></nav><p>{CHINESE}</p><footer>版权所有</footer>": CHINESE,
+    f"<article><p>{RUSSIAN}</p><p><a href=/>Ещё новости</a></p></article>": RUSSIAN,
     "<p>Short": "Short",
     "": "",
     "<!-- open": "",
