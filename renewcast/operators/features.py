@@ -12,15 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from renewcast import vocab
 from renewcast.session import cut_lineage
 
-# A model design has one vector slot per level; larger ones are refused.
-MAX_LEVELS = 100_000
-
 
 def long_levels(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``(*keep, feature, level)``: one row per input row and column, NULL levels dropped."""
@@ -75,14 +72,6 @@ def rare_level_map(df: DataFrame, cols: Sequence[str] = vocab.CATEGORICAL_FEATUR
                     F.when(F.coalesce("_rare", F.lit(False)), F.lit(other)).otherwise(F.col("level")).alias("mapped")))
 
 
-def collect_small(table: DataFrame, max_rows: int = MAX_LEVELS) -> list:
-    """Collect a fitted table after checking that it is small."""
-    n = table.count()
-    if n > max_rows:
-        raise ValueError(f"fitted table has {n} rows, more than {max_rows}")
-    return table.collect()
-
-
 def apply_level_map(df: DataFrame, mapping: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace levels of ``cols`` through a ``(feature, level, mapped)`` table; unknown levels stay."""
     changed = cut_lineage(mapping.filter(F.col("level") != F.col("mapped")))
@@ -103,21 +92,22 @@ def level_target_rates(df: DataFrame, cols: Sequence[str] = vocab.CATEGORICAL_FE
                                                 F.avg(F.col(label).cast("double")).alias("renewal_rate"))
 
 
-def base_profile(rates: DataFrame, min_support: int = 500) -> DataFrame:
+def base_profile(rates: DataFrame, min_support: int = 500, by: Sequence[str] = ()) -> DataFrame:
     """Per feature the level whose rate is nearest the median level rate.
 
     The median is unweighted over levels; distances are rounded to 12
     decimals and ties go to the larger sample, then the smaller level.  If
     that level has fewer than ``min_support`` rows the most frequent level is
-    used instead.
+    used instead.  With ``by``, every group of rates has base levels of its own.
     """
-    med = rates.groupBy("feature").agg(F.median("renewal_rate").alias("_median"))
+    keys = [*by, "feature"]
+    med = rates.groupBy(*keys).agg(F.median("renewal_rate").alias("_median"))
     dist = F.round(F.abs(F.col("renewal_rate") - F.col("_median")), 12)
-    scored = rates.join(F.broadcast(med), "feature")
-    best = scored.groupBy("feature").agg(
+    scored = rates.join(F.broadcast(med), keys)
+    best = scored.groupBy(*keys).agg(
         F.min_by(F.struct("level", "n"), F.struct(dist, -F.col("n"), F.col("level"))).alias("_near"),
         F.min_by(F.col("level"), F.struct(-F.col("n"), F.col("level"))).alias("_frequent"))
-    return best.select("feature", F.when(F.col("_near.n") >= min_support, F.col("_near.level"))
+    return best.select(*keys, F.when(F.col("_near.n") >= min_support, F.col("_near.level"))
                        .otherwise(F.col("_frequent")).alias("base_level"))
 
 
@@ -149,15 +139,6 @@ def encode_rows(df: DataFrame, layout: DataFrame, cols: Sequence[str] = vocab.CA
     return long.join(layout, ["feature", "level"]).select(key, "feature", "name", "position")
 
 
-def indicator_columns(layout_rows: list, prefix: str = "_x") -> list[Column]:
-    """One 0/1 column per layout entry, in position order (NULL and unknown levels give 0)."""
-    cols = []
-    for r in sorted(layout_rows, key=lambda r: r["position"]):
-        cols.append(F.coalesce((F.col(r["feature"]).cast("string") == F.lit(r["level"])).cast("double"),
-                               F.lit(0.0)).alias(f"{prefix}{r['position']}"))
-    return cols
-
-
 def balanced_weights(df: DataFrame, label: str = "label") -> DataFrame:
     """``weight = n / (2 x rows with the same label)``."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_class_n"))

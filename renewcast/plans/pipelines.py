@@ -101,7 +101,7 @@ def retrain(spark: SparkSession, table: DataFrame, features: DataFrame, cutoff:
     """Prepared model table -> base profile, coefficients, holdout metrics and ranked pending scores."""
     rows = persist(training_rows(table, model_features))
     base = FE.base_profile(FE.level_target_rates(rows, model_features))
-    layout = FE.collect_small(FE.encoding_layout(FE.level_counts(rows, model_features), base, model_features))
+    layout = FE.encoding_layout(FE.level_counts(rows, model_features), base, model_features).collect()
     design = MD.Design(layout)
     split = SP.chronological_split(rows, 0.8)
     train = persist(design.assemble(split.filter(F.col("split") == "train")))
