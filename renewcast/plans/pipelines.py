@@ -25,6 +25,7 @@ from renewcast.plans.context import DEFAULT_CUTOFF, Snapshot
 from renewcast.session import checkpoint_root, cut_lineage, persist
 from renewcast.sources import ExportTables
 from renewcast.sources.sinks import new_run_folder, publish, write_table
+from renewcast.sources.versions import VersionStore
 
 TEXT_FEATURES = ["plan", "status", "status_detail", "gender", "marital_status", "contract_type", "member_kind",
                  "lead_source", "time_band"]
@@ -172,9 +173,14 @@ def publish_to(df: DataFrame, path: str) -> DataFrame:
 
 def write_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                   cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Every result table of a run saved side by side; returns ``(table_name, path, rows)``."""
+    """Every result table of a run saved side by side; returns ``(table_name, path, rows)``.
+
+    The tables become the current ones of ``output_dir`` together, once all are complete
+    (see :class:`renewcast.sources.versions.VersionStore`).
+    """
     t = ExportTables(spark, data_dir)
-    run = new_run_folder(output_dir or f"{checkpoint_root(spark).rstrip('/')}/runs")
+    store = VersionStore(spark, output_dir or f"{checkpoint_root(spark).rstrip('/')}/outputs")
+    run = store.new_folder()
     features = publish_to(features_table(Snapshot(spark, data_dir)), f"{run}/features")
     table = publish_to(model_table(features), f"{run}/model_table")
     result = retrain(spark, table, features, cutoff)
@@ -184,8 +190,9 @@ def write_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = N
         "base_profile": result["base_profile"], "coefficients": result["coefficients"], "metrics": result["metrics"],
         "confirmed_renewals": renewed, "comparison": BT.compare_predictions(scores, renewed),
     }
-    written = [(name, f"{run}/{name}") for name in ("features", "model_table", "scores")]
     for name, df in outputs.items():
-        written.append((name, write_table(df, f"{run}/{name}")))
-    counts = [(n, p, spark.read.parquet(p).count()) for n, p in written]
+        write_table(df, f"{run}/{name}")
+    paths = {name: f"{run}/{name}" for name in ("features", "model_table", "scores", *outputs)}
+    store.publish(paths)
+    counts = [(name, path, spark.read.parquet(path).count()) for name, path in paths.items()]
     return spark.createDataFrame(counts, "table_name string, path string, rows long")

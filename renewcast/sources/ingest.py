@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from renewcast import schemas
-from renewcast.sources.sinks import new_run_folder, write_table
 from renewcast.sources.tables import read_table
+from renewcast.sources.versions import VersionStore
 
 NO_AGE_LIMIT = "36500d"
 CONTRACT_EXPORTS = ("contracts", "customers", "cancellations", "recent_contracts")
@@ -30,9 +30,10 @@ class MissingExportError(FileNotFoundError):
 
 def ingest_exports(spark: SparkSession, paths: Mapping[str, str], output_dir: str,
                    required: Sequence[str] = CONTRACT_EXPORTS, fmt: str = "parquet") -> DataFrame:
-    """Load each export with its declared schema and write it as a table in a new run folder.
+    """Load each export with its declared schema as the current table of its name in ``output_dir``.
 
-    Fails before writing anything when a required export is missing.
+    Fails before writing anything when a required export is missing.  All tables switch to the new
+    exports together, and a rerun replaces them (see :class:`renewcast.sources.versions.VersionStore`).
     Returns ``(table_name, row_count, null_key_count)`` read from the written
     tables; the key is each export's first column.
     """
@@ -52,10 +53,8 @@ def ingest_exports(spark: SparkSession, paths: Mapping[str, str], output_dir: st
                 raise
     if missing:
         raise MissingExportError(f"required exports missing: {', '.join(sorted(missing))}")
-    run = new_run_folder(output_dir)
     summaries = []
-    for name, df in frames.items():
-        path = write_table(df, f"{run}/{name}")
+    for name, path in VersionStore(spark, output_dir).replace(frames).items():
         stored = spark.read.schema(schemas.EXPORTS[name]).parquet(path)
         key = schemas.EXPORTS[name].fields[0].name
         summaries.append(stored.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),

@@ -1,13 +1,12 @@
 """The gate log as a stream of monthly export files.
 
-Files are appended, exactly once, to a raw visit log partitioned by entry
-month (late rows land in their own month whatever file brings them).
-Deduplication reads that log: a visit repeated in a later file collapses
-into one row with its earliest file and its number of copies.  A second
-stream over the log keeps daily counts current, recomputing only the days a
-new batch touches, so a late row corrects its day.  No watermark drops
-anything, and no state store has to hold every visit ever seen; the log
-itself is the state.
+The visit table holds one row per visit.  New files are merged into it by entry month: only the
+months that their rows belong to are written again, whichever file brings the rows.  Each batch is
+merged once, also when it is repeated after a failure.
+
+Daily counts come from a raw log to which files are appended as they are.  A second stream over the
+log recomputes only the days a new batch touches, so a late row corrects its day.  No watermark drops
+anything, and no state store has to hold every visit ever seen; the tables themselves are the state.
 """
 
 from __future__ import annotations
@@ -17,16 +16,54 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from renewcast import schemas
 from renewcast.operators.visits import dedupe_gate_visits
-from renewcast.sources.ingest import NO_AGE_LIMIT, ingest_files
+from renewcast.sources.ingest import NO_AGE_LIMIT, ingest_files, stream_export_files
+from renewcast.sources.versions import VersionStore
 
 
 def _with_month(stream: DataFrame) -> DataFrame:
     return stream.withColumn("entry_month", F.date_format("entry_ts", "yyyy-MM"))
 
 
+VISIT_TABLE_SCHEMA = StructType([*[f for f in schemas.VISITS.fields if f.name in schemas.VISIT_IDENTITY],
+                                 StructField("first_file", StringType()), StructField("copies", LongType())])
+
+
+def merge_visits(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per distinct visit of both: its earliest file and the number of its copies."""
+    both = stored.unionByName(dedupe_gate_visits(new))
+    return both.groupBy(*schemas.VISIT_IDENTITY).agg(F.min("first_file").alias("first_file"), F.sum("copies").alias("copies"))
+
+
+def start_visit_table(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
+                      files_per_batch: int | None = None) -> StreamingQuery:
+    """Merge new gate files into the visit table, which has one row per visit and is stored by entry month.
+
+    A restart with the same ``checkpoint_dir`` merges only files that arrived since.
+    """
+    table = VersionStore(spark, table_dir)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        source = f"{checkpoint_dir} {batch_id}"
+        if table.has(source):  # the batch is repeated, as its end was not recorded
+            return
+        months = [r["entry_month"] for r in _with_month(batch).select("entry_month").distinct().collect()]
+        merged = merge_visits(table.read(VISIT_TABLE_SCHEMA, months), batch)
+        table.replace_parts(_with_month(merged), "entry_month", source)
+
+    stream = stream_export_files(spark, source_dir, schemas.VISITS, files_per_batch=files_per_batch)
+    return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True).start())
+
+
+def read_visit_table(spark: SparkSession, table_dir: str, months: Sequence[str] | None = None) -> DataFrame:
+    """The visit table, optionally only some entry months (``yyyy-MM``)."""
+    return VersionStore(spark, table_dir).read(VISIT_TABLE_SCHEMA, months)
+
+
 def start_gate_log(spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str,
                    files_per_batch: int | None = 1) -> StreamingQuery:
     """Append new monthly gate files to the visit log (partitioned by ``entry_month``)."""
@@ -42,11 +79,6 @@ def read_gate_log(spark: SparkSession, log_dir: str, months: Sequence[str] | Non
     return log.drop("entry_month")
 
 
-def deduplicated_visits(log: DataFrame) -> DataFrame:
-    """One row per distinct visit with its earliest file and number of copies."""
-    return dedupe_gate_visits(log)
-
-
 def daily_visits(log: DataFrame) -> DataFrame:
     """Distinct visits and distinct visitors per calendar day and venue."""
     visits = dedupe_gate_visits(log)

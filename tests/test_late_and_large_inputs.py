@@ -34,11 +34,13 @@ def test_an_older_file_that_arrives_later_is_loaded(spark, tmp_path):
     for k in range(2):
         ingest_files(spark, source, f"{tmp_path}/table", f"{tmp_path}/check", schemas.VISITS).awaitTermination()
         gate.start_gate_log(spark, source, f"{tmp_path}/log", f"{tmp_path}/log_check").awaitTermination()
+        gate.start_visit_table(spark, source, f"{tmp_path}/visits", f"{tmp_path}/visits_check").awaitTermination()
         gate.start_daily_counts(spark, f"{tmp_path}/log", f"{tmp_path}/daily", f"{tmp_path}/daily_check").awaitTermination()
         if k == 0:
             add_file(spark, source, "may", [visit(1, may), visit(1, june)], days_old=400)
     assert spark.read.parquet(f"{tmp_path}/table").count() == 4
-    visits = gate.deduplicated_visits(gate.read_gate_log(spark, f"{tmp_path}/log"))
+    visits = gate.read_visit_table(spark, f"{tmp_path}/visits")
+    assert gate.read_visit_table(spark, f"{tmp_path}/visits", ["2024-05"]).count() == 1
     assert sorted((r.customer_id, r.entry_ts, r.copies) for r in visits.collect()) == [(1, may, 1), (1, june, 2), (2, june, 1)]
     daily = gate.current_daily_counts(spark, f"{tmp_path}/daily").collect()
     assert sorted((r.visit_date.month, r.visits) for r in daily) == [(5, 1), (6, 2)]
