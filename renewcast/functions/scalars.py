@@ -8,6 +8,7 @@ the ``try_`` forms so bad input becomes NULL instead of failing the job.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -86,18 +87,11 @@ def entitled_days(plan, start, end, weekday_plans: Sequence[str] = vocab.WEEKDAY
 def clock_minutes(c) -> Column:
     """Minute of day of an ``H:MM``/``HH:MM`` clock string; NULL when unparsable.
 
-    Valid text is one or two hour digits (0-23), a colon and two minute
-    digits (00-59), nothing else.  Checked with plain string functions
-    (no regular expression), which keeps the per-row cost low on gate logs.
+    Valid text is one or two hour digits (0-23), a colon and two minute digits (00-59), nothing else.
     """
     c = _col(c)
-    colon = F.instr(c, ":")
-    only_digits_and_colon = F.translate(c, "0123456789", "") == F.lit(":")
-    shape_ok = only_digits_and_colon & colon.isin(2, 3) & (F.length(c) == colon + 2)
-    hours = F.substring(c, F.lit(1), colon - 1).try_cast("int")
-    minutes = F.substring(c, colon + 1, F.lit(2)).try_cast("int")
-    ok = shape_ok & (hours <= 23) & (minutes <= 59)
-    return F.when(ok, hours * 60 + minutes)
+    hours, minutes = F.substring_index(c, ":", 1).try_cast("int"), F.right(c, F.lit(2)).try_cast("int")
+    return F.when(c.rlike(r"^([01]?[0-9]|2[0-3]):[0-5][0-9]\z"), hours * 60 + minutes)
 
 
 def clock_duration(entry, exit_) -> Column:
@@ -107,7 +101,10 @@ def clock_duration(entry, exit_) -> Column:
 
 def is_sentinel_exit(c, sentinel: str = vocab.SENTINEL_EXIT_CLOCK) -> Column:
     """True when the time of day is exactly the missed-exit stamp (no fraction)."""
-    return F.coalesce(F.date_format(_col(c), "HH:mm:ss.SSSSSS") == F.lit(sentinel), F.lit(False))
+    hour, minute, second = sentinel.split(":")
+    same = ((F.hour(_col(c)) == int(hour)) & (F.minute(_col(c)) == int(minute))
+            & (F.extract(F.lit("SECOND"), _col(c)) == F.lit(Decimal(second))))
+    return F.coalesce(same, F.lit(False))
 
 
 def fractional_hour(c) -> Column:

@@ -8,6 +8,7 @@ from renewcast.operators import backtest as BT
 from renewcast.plans.context import DEFAULT_CUTOFF, Snapshot
 from renewcast.plans.scoring import SCORED_CTE, scored_pending
 from renewcast.plans.sql_common import WHITE_SPACE
+from renewcast.session import cut_lineage
 from renewcast.sources import ExportTables
 from renewcast.sources.sinks import publish
 
@@ -30,7 +31,7 @@ def confirmed_renewals(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT
 
 
 def comparison(s: Snapshot) -> DataFrame:
-    scored = scored_pending(s)
+    scored = cut_lineage(scored_pending(s).select("contract_no", "customer_id", "predicted"))
     return BT.compare_predictions(scored, _confirmed(s, scored)).select(
         "contract_no", "customer_id", "predicted", "renewed", "correct")
 
