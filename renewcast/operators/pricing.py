@@ -27,9 +27,9 @@ def unpivot_price_index(grid: DataFrame, year_col: str = "year",
     year = strip_unicode(year_col)
     stacked = ", ".join(f"{i + 1}, `{c}`" for i, c in enumerate(month_cols))
     return (grid.filter(year.rlike(_YEAR))
-            .select(year.cast("int").alias("year"),
+            .select(year.try_cast("int").alias("year"),
                     F.expr(f"stack({len(month_cols)}, {stacked}) as (month, index_value)"))
-            .filter(F.col("index_value").isNotNull())
+            .filter(F.col("year").isNotNull() & F.col("index_value").isNotNull())
             .select("year", F.col("month").cast("int").alias("month"), "index_value"))
 
 

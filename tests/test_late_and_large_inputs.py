@@ -48,7 +48,7 @@ def test_an_older_file_that_arrives_later_is_loaded(spark, tmp_path):
 
 def test_any_whole_number_is_a_year(spark):
     values = [float(m) for m in range(1, 13)]
-    grid = spark.createDataFrame([(y, *values) for y in (" 12020", "-5", "2024", "year", "2024.5", None)],
+    grid = spark.createDataFrame([(y, *values) for y in (" 12020", "-5", "2024", "year", "2024.5", "99999999999", None)],
                                  ["year", *pricing.MONTH_COLUMNS])
     assert {r.year for r in pricing.unpivot_price_index(grid).collect()} == {12020, -5, 2024}
 
