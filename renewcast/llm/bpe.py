@@ -161,6 +161,33 @@ def decode(df: DataFrame, ids: str = "ids", text: str = "decoded", vocabulary: s
     return df.withColumn(text, decoded(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
 
 
+def encode_checked(df: DataFrame, text: str = "text", ids: str = "ids", returns: str = "decodes_to_text",
+                   vocabulary: str | None = None) -> DataFrame:
+    """Add the token ids of column ``text``, and whether they decode to the same text again.
+
+    Both come from one pass, so a task holds the vocabulary once.  NULL counts as an empty text;
+    existing columns of the two names are replaced.
+    """
+    path = vocabulary or tokenizer_file(VOCABULARY)
+    result = pa.struct([("ids", pa.list_(pa.int32())), ("same", pa.bool_())])
+
+    @F.arrow_udf("ids array<int>, same boolean")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = load_codec(path)
+        for batch in batches:
+            rows, same = [], []
+            for value in batch:
+                whole = value.as_py() or ""
+                rows.append(codec.encode(whole))
+                same.append(codec.decode(rows[-1]) == whole)
+            offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(offsets, np.concatenate(rows) if rows else np.array([], np.int32))
+            yield pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], fields=list(result))
+
+    out = df.drop(*{ids, returns} - {text}).withColumn("_coded", coded(F.col(text)))
+    return out.withColumns({ids: F.col("_coded.ids"), returns: F.col("_coded.same")}).drop("_coded")
+
+
 def encoding_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Per document its number of tokens and the digests of its ids and of the decoded text."""
     coded = decode(encode(docs.select("doc_id", "text"), vocabulary=vocabulary), vocabulary=vocabulary)
