@@ -32,14 +32,24 @@ il di che è e non per una sono con si da o os do da em um uma não com
 RAW = "script|style|template|noscript|textarea|title|svg|iframe|object|canvas|select|annotation"
 FURNITURE = frozenset("nav footer aside button menu dialog head".split())
 MAIN = frozenset("article main".split())
-# Words in a class or id, or a role, that mark furniture.
+# Words in a class or id, or a role, that mark furniture: alone, or beside others of these and of BESIDE.
 MARKED = frozenset("""
 ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner popup modal overlay
 nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar
 header masthead footer sidebar aside complementary contentinfo search
 cookie cookies consent gdpr notice disclaimer alert newsletter subscribe signup login form
-comment comments reply replies disqus share sharing social related recommended teaser widget
+comment comments commentlist reply replies respond disqus share sharing social related recommended teaser widget
 """.split())
+# Words that leave the meaning of a marked one as it is, as in "site-footer" or "comment-list".
+BESIDE = frozenset("""
+site page main global top bottom left right upper lower primary secondary sticky fixed mobile desktop inline
+wrap wrapper container inner outer holder box bar block area region section zone panel column col row slot unit
+list item items entry thread body text title button buttons link links icon icons media cards
+reader user google email mail web bottom end start sign up in out us posts articles stories news js
+""".split())
+# Sections of readers' comments, unless the page names the other parts of a research paper as well.
+DISCUSSION = frozenset("discussion discussions responses".split())
+PAPER = re.compile(r"""(?:id|class)\s*=\s*["']?(?:introduction|methods?|results|conclusions?)\b""", re.IGNORECASE)
 INLINE = frozenset("""
 a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike
 strong sub sup time tt u var wbr
@@ -53,6 +63,8 @@ TOKEN = re.compile(
     rf"|<(?P<raw>{RAW})(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)"
     r"|<[!?/][^>]*+(?:>|\Z)", re.IGNORECASE | re.DOTALL)
+HREF = re.compile(r"(?:^|[\s\"'/])href\s*=", re.IGNORECASE)
+NEXT_LINK = re.compile(r"<(/?)a(?=[\s/>])", re.IGNORECASE)
 ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none", re.IGNORECASE)
 WORD = re.compile(r"[^\W\d_]+")
@@ -65,7 +77,7 @@ class Block:
     link_chars: int
     furniture: bool
     main: int  # number of the article that holds the block; 0 outside
-    marks: tuple[int, ...]  # numbers of the marked elements around the block
+    mark: int  # number of the innermost marked element around the block; 0 outside
 
 
 def is_furniture(tag: str, attributes: str, in_main: bool) -> bool:
@@ -74,16 +86,24 @@ def is_furniture(tag: str, attributes: str, in_main: bool) -> bool:
             or tag not in ("html", "body") and HIDDEN.search(attributes) is not None)
 
 
-def is_marked(tag: str, attributes: str) -> bool:
-    """Whether an element is a form, or named like adverts, notices, comments or the like."""
+def is_marked(tag: str, attributes: str, paper: bool = False) -> bool:
+    """Whether an element is a form, or named like adverts, notices, comments or the like.
+
+    A name counts as a whole: "site-footer" marks a footer, "form-factor" no form.
+    """
     if tag == "form":
         return True
     if not attributes or tag in ("html", "body"):
         return False
-    named = " ".join(x for found in ATTRIBUTE.findall(attributes) for x in found if x)
-    words = re.split(r"[\s_-]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", named).lower())
-    marked = MARKED.intersection(words)
-    return bool(marked) and not (marked == {"header"} and not CONTENT.isdisjoint(words))
+    names = [re.split(r"[_-]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())
+             for found in ATTRIBUTE.findall(attributes) for x in found for name in x.split()]
+    with_content = any(not CONTENT.isdisjoint(words) for words in names)
+    for words in names:
+        marked = MARKED.intersection(words) or (DISCUSSION.intersection(words) if not paper else ())
+        others = (w for w in words if w not in marked and w not in BESIDE and not w.isdigit())
+        if marked and not any(others) and not (marked == {"header"} and with_content):
+            return True
+    return False
 
 
 def blocks_of(page: str, max_links: float = 0.5) -> list[Block]:
@@ -93,74 +113,89 @@ def blocks_of(page: str, max_links: float = 0.5) -> list[Block]:
     elements and it holds an article or most of the page's text that is not links.
     """
     blocks: list[Block] = []
-    open_tags: list[tuple[str, bool, int, tuple[int, ...]]] = []  # tag, in furniture, article, marked elements
-    outside = ("", False, 0, ())
-    marks: tuple[int, ...] = ()
-    marked, with_article = 0, set()
-    furniture, main, articles, links = False, 0, 0, 0
+    open_tags: list[tuple[str, bool, int, int]] = []  # tag, in furniture, article, marked element
+    opened: Counter[str] = Counter()
+    outside = ("", False, 0, 0)
+    around = [0]  # for each marked element the one around it
+    mark, with_article = 0, set()
+    furniture, main, articles = False, 0, 0
+    paper = PAPER.search(page) is not None
+    in_link = closed_link = False
     parts: list[str] = []
     linked = at = 0
 
     def close_block() -> None:
-        nonlocal linked
+        nonlocal linked, in_link
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, linked, furniture, main, marks))
+            blocks.append(Block(text, linked, furniture, main, mark))
         parts.clear()
         linked = 0
+        in_link = in_link and closed_link  # a link without end tag ends with its block
 
     for token in TOKEN.finditer(page):
         if token.start() > at:
             parts.append(page[at:token.start()])
-            linked += (token.start() - at) * (links > 0)
+            linked += (token.start() - at) * in_link
         at = token.end()
         if token["tag"] is None:
             continue
         tag = token["tag"].lower()
         if tag in INLINE:
             if tag == "a":
-                links = 0 if token["end"] else 1
+                in_link = not token["end"] and HREF.search(token["rest"]) is not None
+                if in_link:
+                    following = NEXT_LINK.search(page, at)
+                    closed_link = following is not None and following[1] == "/"
             elif tag == "br":
                 parts.append("\n")
             if tag in VOID or not (
-                    is_furniture(tag, token["rest"], main > 0) or is_marked(tag, token["rest"])) and not any(t[0] == tag for t in open_tags):
+                    is_furniture(tag, token["rest"], main > 0) or is_marked(tag, token["rest"], paper)) and not opened[tag]:
                 continue
         close_block()
         if token["end"]:
-            for k in range(len(open_tags) - 1, -1, -1):
-                if open_tags[k][0] == tag:
-                    del open_tags[k:]
-                    _, furniture, main, marks = open_tags[-1] if open_tags else outside
-                    break
+            if opened[tag]:
+                while True:
+                    last = open_tags.pop()[0]
+                    opened[last] -= 1
+                    if last == tag:
+                        break
+                _, furniture, main, mark = open_tags[-1] if open_tags else outside
         elif tag not in VOID:
             if tag in ("p", "li") and open_tags and open_tags[-1][0] == tag:  # their end tags are optional
                 open_tags.pop()
-                _, furniture, main, marks = open_tags[-1] if open_tags else outside
+                opened[tag] -= 1
+                _, furniture, main, mark = open_tags[-1] if open_tags else outside
             if tag == "body":  # an unclosed head ends here
                 furniture = False
             furniture = furniture or is_furniture(tag, token["rest"], main > 0)
-            if is_marked(tag, token["rest"]):
-                marked += 1
-                marks = (*marks, marked)
+            if is_marked(tag, token["rest"], paper):
+                around.append(mark)
+                mark = len(around) - 1
             if tag in MAIN and not furniture:
                 if not main:
-                    with_article.update(marks)
+                    with_article.add(mark)
                 articles += 1
                 main = articles
-            open_tags.append((tag, furniture, main, marks))
+            open_tags.append((tag, furniture, main, mark))
+            opened[tag] += 1
     parts.append(page[at:])
     close_block()
 
-    held: Counter[int] = Counter()
-    total = 0
+    held = [0] * len(around)  # characters of text, not links, in each marked element; 0 is the page
     for b in blocks:
         if not b.furniture and b.link_chars <= max_links * len(b.text):
-            total += len(b.text)
-            held.update(dict.fromkeys(b.marks, len(b.text)))
-    decided = any(b.main and not b.marks and not b.furniture for b in blocks)
-    content = set() if decided else with_article | {m for m, chars in held.items() if 2 * chars > total}
+            held[b.mark] += len(b.text)
+    holds_article = [m in with_article for m in range(len(around))]
+    for m in range(len(around) - 1, 0, -1):  # elements inside come after those around them
+        held[around[m]] += held[m]
+        holds_article[around[m]] |= holds_article[m]
+    decided = any(b.main and not b.mark and not b.furniture for b in blocks)
+    content = [True] * len(around)
+    for m in range(1, len(around)):
+        content[m] = not decided and content[around[m]] and (holds_article[m] or 2 * held[m] > held[0])
     for b in blocks:
-        b.furniture = b.furniture or not content.issuperset(b.marks)
+        b.furniture = b.furniture or not content[b.mark]
     return blocks
 
 

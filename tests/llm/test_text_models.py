@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from functools import lru_cache
 
 import numpy as np
@@ -118,6 +119,14 @@ PAGES = {
     f"<nav><a href=/>Меню</a></nav><h1>Река</h1><p>{RUSSIAN}</p><footer>Все права защищены</footer>": f"Река\n\n{RUSSIAN}",
     f"<nav><a href=/>首页</a></nav><p>{CHINESE}</p><footer>版权所有</footer>": CHINESE,
     f"<article><p>{RUSSIAN}</p><p><a href=/>Ещё новости</a></p></article>": RUSSIAN,
+    f"<a name=top><p>{ARTICLE}</p><p>{ARTICLE}</p>": f"{ARTICLE}\n\n{ARTICLE}",
+    f"<a href=#end>Skip<p>{ARTICLE}</p>": ARTICLE,
+    f"<a id=x><p>{ARTICLE}</p></a><p>{ARTICLE}</p>": f"{ARTICLE}\n\n{ARTICLE}",
+    f"<a href=/more><div><p>{ARTICLE}</p></div></a><p>{ARTICLE}</p>": ARTICLE,
+    f"<article><div class=form-factor><p>{ARTICLE}</p></div><div class='social-history'><p>{ARTICLE}</p></div></article>": f"{ARTICLE}\n\n{ARTICLE}",
+    f"<article><p>{ARTICLE}</p><section id=discussion><p>{ARTICLE}</p></section></article>": ARTICLE,
+    f"<article><section id=results><p>{ARTICLE}</p></section><section id=discussion><p>{ARTICLE}</p></section></article>": f"{ARTICLE}\n\n{ARTICLE}",
+    f"<article><p>{ARTICLE}</p><ol class=commentList><li>{ARTICLE}</ol><div class=site-footer_2>{ARTICLE}</div></article>": ARTICLE,
     "<p>Short": "Short",
     "": "",
     "<!-- open": "",
@@ -131,6 +140,13 @@ def test_pages_give_their_main_text(spark):
         assert r.text == r.expected
 
 
+def test_unclosed_elements_take_time_in_proportion():
+    page = "<div class=comment><span>a</span></b>" * 8000
+    start = time.process_time()
+    html_text.main_text(page)
+    assert time.process_time() - start < 2
+
+
 def filled(capacity: dict, weight: dict, given: float) -> dict:
     """Water filling, step by step: the full ones leave, the others share what they left."""
     out, open_nodes = {}, set(capacity)
