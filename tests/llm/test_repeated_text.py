@@ -149,3 +149,13 @@ def test_documents_keep_their_other_lines_and_columns(spark):
         "doc_id long, text string, removed string")
     kept = {r.doc_id: (r.text, r.removed) for r in line_dedup.without_repeated_lines(docs).collect()}
     assert kept[1] == ("first line of all\nsecond", "a") and kept[2] == ("  own words here", "b") and 3 not in kept
+
+
+def test_aligned_edits_never_fall_short_of_the_distance():
+    rng = random.Random(8)
+    for _ in range(300):
+        a = "".join(rng.choices("ab c", k=rng.randint(1, 60)))
+        b = edited(rng, a, rng.randint(0, 9)) or "a"
+        for k in (1, 4, 12):
+            assert line_dedup.aligned_edits(a, b, k) >= min(edit_distance(a, b), k + 1), (a, b, k)
+            assert line_dedup.within_edits(a, b, k) == (edit_distance(a, b) <= k), (a, b, k)
