@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from renewcast import vocab
 from renewcast.functions import elapsed_micros, entitled_days, time_band
 from renewcast.operators.intervals import covering_contracts
+from renewcast.operators.running import with_events_before
 
 
 def matched_visits(visits: DataFrame, contracts: DataFrame, **kw) -> DataFrame:
@@ -28,20 +29,22 @@ def first_match(matched: DataFrame) -> DataFrame:
             .drop("_covering"))
 
 
-def usage_counts(contracts: DataFrame, matched: DataFrame, recent_days: int = 30) -> DataFrame:
+def usage_counts(contracts: DataFrame, visits: DataFrame, recent_days: int = 30) -> DataFrame:
     """``total_visits`` and ``recent_visits`` (last ``recent_days`` of the period) per contract.
 
-    A visit counts for every contract covering it.  The per-contract counts
-    are partial aggregates, so a contract holding a large share of the visits
-    does not overload one task.  Contracts without visits get 0.
+    A visit counts for every contract covering it; contracts without visits get 0.  The counts are
+    differences of each customer's running count: a contract's visits are those up to its end less
+    those before its start.  So no visit is paired with a contract, however many of them overlap.
     """
-    pairs = matched.select("entry_ts", F.explode("_covering").alias("_c"))
-    recent = F.col("entry_ts") >= F.timestamp_add("DAY", F.lit(-recent_days), F.col("_c.end_ts"))
-    counts = (pairs.groupBy(F.col("_c.contract_no").alias("contract_no"))
-              .agg(F.count(F.lit(1)).alias("total_visits"), F.count_if(recent).alias("recent_visits")))
-    return (contracts.join(counts, "contract_no", "left")
-            .withColumn("total_visits", F.coalesce("total_visits", F.lit(0)).cast("long"))
-            .withColumn("recent_visits", F.coalesce("recent_visits", F.lit(0)).cast("long")))
+    ids = ["contract_no", "customer_id", "start_ts", "end_ts"]
+    start, end = F.col("start_ts"), F.col("end_ts")
+    moments = {"_start": start, "_end": F.timestamp_add("MICROSECOND", F.lit(1), end),
+               "_recent": F.greatest(start, F.timestamp_add("DAY", F.lit(-recent_days), end))}
+    counted = with_events_before(contracts.where("customer_id is not null and start_ts <= end_ts"),
+                                 visits.select("customer_id", F.col("entry_ts").alias("ts")), moments, ids)
+    counts = counted.select(*ids, (F.col("_end.n_before") - F.col("_start.n_before")).alias("total_visits"),
+                            (F.col("_end.n_before") - F.col("_recent.n_before")).alias("recent_visits"))
+    return contracts.join(counts, ids, "left").fillna(0, ["total_visits", "recent_visits"])
 
 
 def utilization(usage: DataFrame, weekday_plans: Sequence[str] = vocab.WEEKDAY_PLANS,

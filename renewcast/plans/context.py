@@ -84,7 +84,7 @@ class Snapshot:
 
     @cached_property
     def usage(self) -> DataFrame:
-        return U.usage_counts(self.clean_contracts, self.matched_visits)
+        return U.usage_counts(self.clean_contracts, self.clean_visits)
 
     @cached_property
     def utilization(self) -> DataFrame:

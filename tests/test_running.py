@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from renewcast.operators.running import daily_peaks, events_before
+from renewcast.operators.usage import usage_counts
 
 
 def at(day: int, hour: int = 0, minute: int = 0) -> datetime:
@@ -37,3 +38,17 @@ def test_peaks_reach_over_midnight_and_leave_out_the_exit(spark):
     found = {(r.venue, r.day): (r.peak, r.peak_ts) for r in daily_peaks(stays).collect()}
     assert found == {("a", date(2024, 1, 1)): (1, at(1, 9)), ("a", date(2024, 1, 2)): (1, at(2)),
                      ("a", date(2024, 1, 3)): (2, at(3, 0, 30)), (None, date(2024, 1, 1)): (1, at(1, 9))}
+
+
+def test_ten_thousand_overlapping_contracts_of_one_customer(spark):
+    """Contract i runs from minute i for 32 days; a visit falls on every tenth minute of the first 10,000."""
+    first = F.lit(at(1)).cast("timestamp_ntz")
+    start = F.timestamp_add("MINUTE", "id", first)
+    contracts = spark.range(10_000).select("id", F.col("id").cast("string").alias("contract_no"), F.lit(7).alias("customer_id"),
+                                           start.alias("start_ts"), F.timestamp_add("DAY", F.lit(32), start).alias("end_ts"))
+    visits = spark.range(0, 10_000, 10).select(F.lit(7).alias("customer_id"), F.timestamp_add("MINUTE", "id", first).alias("entry_ts"))
+    counted = usage_counts(contracts, visits)
+    assert counted.count() == 10_000
+    later = F.floor((10_000 - F.col("id")) / 10)  # visits from minute i on
+    in_last_days = F.greatest(F.lit(0), F.floor((10_000 - 2 * 1440 - F.col("id")) / 10))  # all but the first two days
+    assert counted.where((F.col("total_visits") != later) | (F.col("recent_visits") != in_last_days)).count() == 0
