@@ -143,6 +143,25 @@ def test_long_lines_may_differ_in_whole_words(spark):
     assert found == {0: [1, 3], 1: [1, 3], 2: [1, 3], 3: [1, 3]}
 
 
+@pytest.mark.parametrize("block", [line_dedup.BLOCK, 500])
+def test_long_lines_with_evenly_spread_edits_are_near(spark, monkeypatch, block):
+    """No two edits leave ten characters in a row between them; the lines are made up."""
+    monkeypatch.setattr(line_dedup, "BLOCK", block)
+    rng = random.Random(9)
+    rows = []
+    for size in (72, 99, 250, 1200):
+        line = rng.choices("abcdefgh", k=size)
+        spread, over = list(line), list(line)
+        for i in range(size // 10):
+            spread[9 + 10 * i] = over[9 + 10 * i] = "z"
+        over[0] = "z"
+        rows += ["".join(line), "".join(spread), "".join(reversed(line)), "y".join(["".join(line[:size // 2]), "".join(line[size // 2:])])]
+        assert not line_dedup.within_edits("".join(line), "".join(over), size // 10)
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id for r in line_dedup.repeated_lines(docs).collect() if r.removed}
+    assert found == {i for i in range(len(rows)) if i % 4 in (1, 3)}
+
+
 def test_documents_keep_their_other_lines_and_columns(spark):
     docs = spark.createDataFrame(
         [(1, "first line of all\nsecond", "a"), (2, "second\n  own words here", "b"), (3, "second\n\n", "c"), (4, None, "d")],
