@@ -53,6 +53,14 @@ def test_line_deduplication_only_takes_lines_away(stages):
         assert r.n_chars == len(r.text) > 0 and set(r.text.split("\n")) <= set(texts[r.doc_id])
 
 
+def test_a_long_line_with_evenly_spread_edits_is_taken_away(spark, corpus):
+    line = "".join(chr(97 + i * i % 23) for i in range(200))  # made up, as its copy with an edit in every ten characters
+    near = "".join("z" if i % 10 == 9 else c for i, c in enumerate(line))
+    docs = spark.createDataFrame([(1, line, "en", "web", 200, "x"), (2, f"{near}\nother", "en", "web", 206, "x")], corpus.schema)
+    kept = P.remove_repeated_lines(spark, docs, "").collect()
+    assert {(r.doc_id, r.text, r.n_chars) for r in kept} == {(1, line, 200), (2, "other", 5)}
+
+
 def test_one_document_of_each_group_stays(stages):
     before, after = stages[2], stages[3]
     groups = {r.doc_id: r.component_id for r in simhash.near_duplicates(before).collect()}
