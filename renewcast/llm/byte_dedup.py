@@ -31,12 +31,17 @@ def ranked(values: np.ndarray, *further: np.ndarray) -> np.ndarray:
 
 
 def repeated_strings(spans: list[np.ndarray], docs: np.ndarray, window: int = WINDOW) -> list[np.ndarray]:
-    """For each span which of its windows a span of a smaller document holds."""
+    """For each span of bytes which of its windows a span of a smaller document holds."""
     sizes = np.array([len(s) for s in spans])
     owner = np.repeat(np.arange(len(spans)), sizes)
     ends = np.cumsum(sizes)[owner]
-    rank = ranked(np.concatenate(spans))
-    at, length = np.arange(len(rank)), 1
+    strings, length = np.concatenate(spans).astype(np.uint64), 1
+    while 2 * length <= min(window, 8):  # up to 8 bytes fit into one number, which needs no ranks of shorter strings
+        strings[:-length] |= strings[length:] << np.uint64(8 * length)
+        length *= 2
+    rank = ranked(strings)
+    at = np.arange(len(rank))
+    at = at[(at + length <= ends) & (np.bincount(rank.astype(np.int64))[rank.astype(np.int64)] > 1)]
     while length < window and len(at):
         step = min(length, window - length)
         at = at[at + length + step <= ends[at]]
@@ -55,7 +60,11 @@ def repeated_strings(spans: list[np.ndarray], docs: np.ndarray, window: int = WI
 
 
 def byte_codes(text: bytes) -> np.ndarray:
-    return BYTE_CODES[np.frombuffer(text, np.uint8)]
+    return BYTE_CODES[byte_values(text)]
+
+
+def byte_values(text: bytes) -> np.ndarray:
+    return np.frombuffer(text, np.uint8)
 
 
 def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
@@ -68,7 +77,7 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     text as well.  Columns besides key and text are not read.
     """
     rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    repeats = repeated_windows(rows, byte_codes, lambda spans, ids: repeated_strings(spans, ids, window), window, min(GRAM, window))
+    repeats = repeated_windows(rows, byte_codes, lambda spans, ids: repeated_strings(spans, ids, window), window, min(GRAM, window), byte_values)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

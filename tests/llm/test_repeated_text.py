@@ -42,7 +42,7 @@ def passages(seed: int) -> list[tuple[int, str | None]]:
     return rows
 
 
-@pytest.mark.parametrize("limit", [2000, 4])
+@pytest.mark.parametrize("limit", [2000, 4, 1])
 def test_passages_equal_the_plain_version(spark, monkeypatch, limit):
     monkeypatch.setattr(spans, "MAX_SPANS", limit)
     rows = passages(1)
@@ -57,7 +57,7 @@ def test_passages_equal_the_plain_version(spark, monkeypatch, limit):
         assert (found[key].n_words, found[key].n_removed, found[key].kept) == (len(own), sum(gone), kept)
 
 
-@pytest.mark.parametrize("limit", [2000, 4])
+@pytest.mark.parametrize("limit", [2000, 4, 1])
 def test_byte_strings_equal_the_plain_version(spark, monkeypatch, limit):
     monkeypatch.setattr(spans, "MAX_SPANS", limit)
     rows = passages(2)
@@ -73,6 +73,13 @@ def test_byte_strings_equal_the_plain_version(spark, monkeypatch, limit):
         assert (found[key].n_bytes, found[key].n_removed, found[key].n_spans, bytes(found[key].kept)) == (len(own), sum(gone), runs, kept)
 
 
+def test_windows_of_frequent_strings_meet_without_a_join(spark, monkeypatch):
+    monkeypatch.setattr(spans, "MAX_SPANS", 1)
+    docs = spark.createDataFrame([(k, t) for k, t in passages(3) if t], "doc long, text string")
+    repeats = spans.repeated_windows(docs, byte_dedup.byte_codes, byte_dedup.repeated_strings, 50, 20, byte_dedup.byte_values)
+    assert repeats.count() and "Join" not in repeats._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("remove", [passage_dedup.remove_repeated_passages, byte_dedup.remove_repeated_strings])
 def test_repeated_rows_and_missing_keys_are_no_repeats(spark, remove):
     text = " ".join(f"w{i}" for i in range(80))
