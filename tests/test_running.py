@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from renewcast.operators.running import daily_peaks, events_before
+from renewcast.operators.running import daily_peaks, events_before, with_events_before
 from renewcast.operators.usage import usage_counts
 
 
@@ -30,6 +30,14 @@ def test_a_customer_with_very_many_events(spark):
     assert counted.where(F.col("n_before") != F.timestamp_diff("MINUTE", first, "ts")).count() == 0
 
 
+def test_moments_are_never_broadcast(spark):
+    first = F.lit(at(1)).cast("timestamp_ntz")
+    rows = spark.range(5).select("id", F.lit(7).alias("customer_id"), F.timestamp_add("DAY", "id", first).alias("ts"))
+    found = with_events_before(rows, rows, {"now": F.col("ts")}, ["id", "customer_id"])
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.id: r.now.n_before for r in found.collect()} == {i: i for i in range(5)}
+
+
 def test_peaks_reach_over_midnight_and_leave_out_the_exit(spark):
     stays = spark.createDataFrame(
         [("a", at(1, 9), at(1, 10)), ("a", at(1, 10), at(1, 11)),  # one leaves as the other comes
