@@ -22,6 +22,7 @@ from renewcast.sources.versions import VersionStore
 
 NO_AGE_LIMIT = "36500d"
 CONTRACT_EXPORTS = ("contracts", "customers", "cancellations", "recent_contracts")
+FULL_BATCHES = 4  # that the files of a folder come in at most, however many they are
 
 
 class MissingExportError(FileNotFoundError):
@@ -65,6 +66,15 @@ def ingest_exports(spark: SparkSession, paths: Mapping[str, str], output_dir: st
     return out
 
 
+def batch_size(files: DataFrame, least: int) -> int:
+    """How many files a batch takes: ``least``, or a fixed share of all if that is more.
+
+    A batch may have to write or count again whatever its rows touch.  With a fixed number of
+    files in each, that work would grow with the square of the number of files.
+    """
+    return max(least, -(-len(files.inputFiles()) // FULL_BATCHES))
+
+
 def stream_export_files(spark: SparkSession, source_dir: str, schema: StructType, file_column: str = "source_file",
                         fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
     """A stream of the rows of every export file appearing in ``source_dir``, tagged with the file name.
@@ -73,11 +83,13 @@ def stream_export_files(spark: SparkSession, source_dir: str, schema: StructType
     (the layout Spark's partitioned writers produce), so the tag comes from
     partition discovery.  Unreadable files are skipped.  A file counts as new
     however old it is: late exports can be far older than those loaded before.
+    With ``files_per_batch`` files come in batches of :func:`batch_size`.
     """
     reader = (spark.readStream.schema(schema).format(fmt)
               .option("ignoreCorruptFiles", "true").option("maxFileAge", NO_AGE_LIMIT))
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        present = spark.read.schema(schema).format(fmt).load(source_dir)
+        reader = reader.option("maxFilesPerTrigger", batch_size(present, files_per_batch))
     return reader.load(source_dir)
 
 

@@ -46,6 +46,18 @@ def test_an_older_file_that_arrives_later_is_loaded(spark, tmp_path):
     assert sorted((r.visit_date.month, r.visits) for r in daily) == [(5, 1), (6, 2)]
 
 
+def test_many_files_of_one_month_come_in_few_batches(spark, tmp_path):
+    rows = [(*visit(k, datetime(2024, 6, 3, 10)), f"branch{k:02}") for k in range(12)]
+    columns = [f for f in schemas.VISITS.fields if f.name != "source_file"]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns) + ", source_file string"
+    spark.createDataFrame(rows, schema).repartition("source_file").write.partitionBy("source_file").parquet(f"{tmp_path}/files")
+    gate.start_visit_table(spark, f"{tmp_path}/files", f"{tmp_path}/visits", f"{tmp_path}/visits_check", files_per_batch=1).awaitTermination()
+    gate.start_gate_log(spark, f"{tmp_path}/files", f"{tmp_path}/log", f"{tmp_path}/log_check").awaitTermination()
+    for stream in ("visits", "log"):  # each batch writes the month again
+        assert len([f for f in os.listdir(f"{tmp_path}/{stream}_check/commits") if f.isdigit()]) <= 4
+    assert gate.read_visit_table(spark, f"{tmp_path}/visits").count() == 12
+
+
 def test_any_whole_number_is_a_year(spark):
     values = [float(m) for m in range(1, 13)]
     grid = spark.createDataFrame([(y, *values) for y in (" 12020", "-5", "2024", "year", "2024.5", "99999999999", None)],
