@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from renewcast import schemas
 from renewcast.operators.visits import dedupe_gate_visits
-from renewcast.sources.ingest import NO_AGE_LIMIT, ingest_files, stream_export_files
+from renewcast.sources.ingest import NO_AGE_LIMIT, batch_size, ingest_files, stream_export_files
 from renewcast.sources.versions import VersionStore
 
 
@@ -98,10 +98,10 @@ def start_daily_counts(spark: SparkSession, log_dir: str, counts_dir: str, check
     appends the same values again, so counts are never added twice;
     :func:`current_daily_counts` reads the latest version of each group.
     """
-    log_schema = spark.read.parquet(log_dir).schema
-    reader = spark.readStream.schema(log_schema).option("maxFileAge", NO_AGE_LIMIT)
+    log = spark.read.parquet(log_dir)
+    reader = spark.readStream.schema(log.schema).option("maxFileAge", NO_AGE_LIMIT)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", batch_size(log, files_per_batch))
     stream = reader.parquet(log_dir)
 
     def update(batch: DataFrame, batch_id: int) -> None:

@@ -53,9 +53,11 @@ def test_many_files_of_one_month_come_in_few_batches(spark, tmp_path):
     spark.createDataFrame(rows, schema).repartition("source_file").write.partitionBy("source_file").parquet(f"{tmp_path}/files")
     gate.start_visit_table(spark, f"{tmp_path}/files", f"{tmp_path}/visits", f"{tmp_path}/visits_check", files_per_batch=1).awaitTermination()
     gate.start_gate_log(spark, f"{tmp_path}/files", f"{tmp_path}/log", f"{tmp_path}/log_check").awaitTermination()
-    for stream in ("visits", "log"):  # each batch writes the month again
+    gate.start_daily_counts(spark, f"{tmp_path}/log", f"{tmp_path}/daily", f"{tmp_path}/daily_check", files_per_batch=1).awaitTermination()
+    for stream in ("visits", "log", "daily"):  # each batch writes or counts the month again
         assert len([f for f in os.listdir(f"{tmp_path}/{stream}_check/commits") if f.isdigit()]) <= 4
     assert gate.read_visit_table(spark, f"{tmp_path}/visits").count() == 12
+    assert [(r.visits, r.visitors) for r in gate.current_daily_counts(spark, f"{tmp_path}/daily").collect()] == [(12, 12)]
 
 
 def test_any_whole_number_is_a_year(spark):
