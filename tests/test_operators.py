@@ -179,6 +179,18 @@ def test_household_price_split(spark):
     assert got == {"7": 30.0, "7-S": 30.0, "7-1": 30.0, "8-1": 5.0}
 
 
+def test_quantile_bins_work_out_their_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def value(x):
+        read.add(1)
+        return float(x)
+
+    rows = spark.range(70).select("id", F.udf(value, "double")("id").alias("x"))
+    assert B.quantile_bins(rows, ["x"], q=7, approx=True).select("x_range").distinct().count() == 7
+    assert read.value == 70
+
+
 def test_fixed_and_quantile_bins_are_right_closed(spark):
     df = spark.createDataFrame([(0.0,), (1.0,), (30.0,), (100.0,), (103.3,)], "x double")
     got = [r.x_range for r in B.fixed_bins(df, "x").orderBy("x").collect()]
